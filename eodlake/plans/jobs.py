@@ -9,6 +9,7 @@ Each returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eodlake.operators import clean as cl
 from eodlake.operators import feed as fd
@@ -17,8 +18,17 @@ from eodlake.operators import indicators as ind
 from eodlake.operators import market as mk
 from eodlake.operators import quality as qa
 from eodlake.operators import screener as sc
-from eodlake.session import materialize
-from eodlake.sources.landed import read_bar_feed, read_saved_screens
+from eodlake.operators import ingest as ig
+from eodlake.plans import ingest_runs, refresh
+from eodlake.session import materialize, run_dir
+from eodlake.sources.csv_export import export_screen_csv, read_screen_csv
+from eodlake.sources.landed import (
+    read_bar_feed,
+    read_candle_responses,
+    read_instruments,
+    read_saved_screens,
+    read_universe_sheet,
+)
 
 
 # ------------------------------------------------------------------------------------ price layers
@@ -194,3 +204,77 @@ def check_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.quality_gate(checked_layers(spark, data_dir))
+
+
+# ------------------------------------------------------------------------------ stored layers
+
+
+def raw_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table as of the default cutoff, then the later deliveries merged in; the merge report."""
+    return refresh.raw_upsert_increment(spark, read_bar_feed(spark, data_dir), f"{run_dir(spark, 'raw-increment')}/raw")
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold, clean, build, gate and publish into a fresh target folder."""
+    return refresh.nightly_refresh(spark, read_bar_feed(spark, data_dir), run_dir(spark, "nightly"))
+
+
+def restate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows changed by the deliveries after the default cutoff."""
+    return refresh.restate_features(spark, read_bar_feed(spark, data_dir), run_dir(spark, "restate"))
+
+
+def screener_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest default screen written as screener_<date>.csv, read back."""
+    features = daily_features(spark, data_dir)
+    as_of = features.agg(F.max("trade_date")).first()[0]
+    path = export_screen_csv(spark, sc.default_screen(features, as_of), as_of, run_dir(spark, "screener-export"))
+    return read_screen_csv(spark, path)
+
+
+# ------------------------------------------------------------------------------------------ ingest
+
+
+def _ingest_inputs(spark: SparkSession, data_dir: str):
+    return (
+        read_universe_sheet(spark, data_dir),
+        read_instruments(spark, data_dir),
+        read_candle_responses(spark, data_dir),
+    )
+
+
+def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.load_universe(read_universe_sheet(spark, data_dir))
+
+
+def resolve_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheet, instruments, _ = _ingest_inputs(spark, data_dir)
+    return ig.resolve_instruments(ig.universe_symbols(sheet), instruments)
+
+
+def extract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, instruments, responses = _ingest_inputs(spark, data_dir)
+    return ig.extract_bars(responses, instruments)
+
+
+def extract_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.extract_benchmark(read_candle_responses(spark, data_dir))
+
+
+def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.missing_symbols(*_ingest_inputs(spark, data_dir))
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.ingest_report(*_ingest_inputs(spark, data_dir))
+
+
+def eod_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landed day ingested into a fresh raw table."""
+    return ingest_runs.ingest_day(spark, *_ingest_inputs(spark, data_dir), f"{run_dir(spark, 'ingest-day')}/raw")
+
+
+def eod_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed day ingested, in date order, into a fresh raw table."""
+    target = run_dir(spark, "backfill")
+    return ingest_runs.backfill(spark, *_ingest_inputs(spark, data_dir), f"{target}/raw", f"{target}/committed")
