@@ -21,6 +21,7 @@ from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
 from eodlake.plans import ingest_runs, refresh
 from eodlake.session import materialize, run_dir
+from eodlake.streaming import feed_refresh, response_ingest
 from eodlake.sources.csv_export import export_screen_csv, read_screen_csv
 from eodlake.sources.landed import (
     read_bar_feed,
@@ -278,3 +279,23 @@ def eod_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed day ingested, in date order, into a fresh raw table."""
     target = run_dir(spark, "backfill")
     return ingest_runs.backfill(spark, *_ingest_inputs(spark, data_dir), f"{target}/raw", f"{target}/committed")
+
+
+# --------------------------------------------------------------------------------------- streaming
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed consumed as a stream into fresh raw and feature tables; the features."""
+    target = run_dir(spark, "stream-refresh")
+    return feed_refresh.refresh_until_caught_up(
+        spark, data_dir, target, f"{target}/_checkpoint", file_glob="bar_feed.parquet"
+    )
+
+
+def streaming_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed vendor responses consumed as a stream; the raw rows they give."""
+    target = run_dir(spark, "stream-ingest")
+    sheet, instruments, _ = _ingest_inputs(spark, data_dir)
+    return response_ingest.ingest_until_caught_up(
+        spark, data_dir, sheet, instruments, target, f"{target}/_checkpoint", file_glob="candle_responses.parquet"
+    )

@@ -149,3 +149,24 @@ FEATURE_COLUMNS = [
     "relative_strength_20d",
 ]
 FEATURE_VALUE_COLUMNS = FEATURE_COLUMNS[2:]
+
+# The wide feature table.
+FEATURE_SCHEMA = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("trade_date", DateType()),
+        StructField("close", PRICE),
+        StructField("daily_return_pct", RETURN),
+        StructField("ma_20d", LEVEL),
+        StructField("ma_50d", LEVEL),
+        StructField("vol_20d", LEVEL),
+        StructField("rsi_14d", PERCENT2),
+        StructField("atr_14d", LEVEL),
+        StructField("vol_ratio", LEVEL),
+        StructField("high_52w", PRICE),
+        StructField("pct_of_52w_high", PERCENT2),
+        StructField("stock_20d_return", DoubleType()),
+        StructField("benchmark_20d_return", DoubleType()),
+        StructField("relative_strength_20d", DoubleType()),
+    ]
+)
