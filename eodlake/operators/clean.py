@@ -15,3 +15,11 @@ def clean_bars(raw: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     Prices are used as delivered: no split or dividend adjustment, no validity filter.
     """
     return raw.where(staging_eligible(raw, benchmark)).select(RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the staging layer, on top of the fold.
+CLEAN_BARS_CTE = """
+clean AS (
+    SELECT * FROM raw
+    WHERE close IS NOT NULL AND (volume > 0 OR ticker = 'MKT COMPOSITE')
+)"""

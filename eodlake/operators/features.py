@@ -114,3 +114,11 @@ def layer_tables(clean: DataFrame, benchmark: str = BENCHMARK_TICKER, panel: Dat
 def feature_panel(clean: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """Every indicator column plus relative strength, before projection to the marts."""
     return with_relative_strength(indicator_panel(clean), benchmark)
+
+
+# Reference SQL (DuckDB) of the benchmark gaps, over a ``clean`` relation defined by the caller.
+BENCHMARK_GAPS_SELECT = """
+SELECT trade_date, count(*) FILTER (WHERE ticker <> 'MKT COMPOSITE') AS stock_bars
+FROM clean GROUP BY trade_date
+HAVING count(*) FILTER (WHERE ticker <> 'MKT COMPOSITE') > 0
+   AND count(*) FILTER (WHERE ticker = 'MKT COMPOSITE') = 0"""

@@ -103,3 +103,44 @@ def repeated_deliveries(feed: DataFrame, benchmark: str = BENCHMARK_TICKER) -> D
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
     )
+
+
+# Reference SQL (DuckDB, over the landed table ``bar_feed``) stating the fold: batches with a faulty
+# row are dropped whole, then the latest delivery per key is kept.
+FOLDED_RAW_CTE = """
+rejected AS (
+    SELECT DISTINCT batch_id FROM bar_feed
+    WHERE ticker IS NULL OR trade_date IS NULL OR close IS NULL OR length(ticker) > 20
+),
+deliveries AS (
+    SELECT f.*, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY delivered_at DESC) AS pick
+    FROM bar_feed f
+    WHERE batch_id NOT IN (SELECT batch_id FROM rejected)
+),
+raw AS (
+    SELECT ticker, trade_date, open, high, low, close, volume, delivered_at AS ingested_at
+    FROM deliveries WHERE pick = 1
+)"""
+
+FOLDED_RAW_BARS_SQL = f"WITH {FOLDED_RAW_CTE}\nSELECT * FROM raw"
+
+REJECTED_ROWS_SQL = """
+WITH sizes AS (SELECT batch_id, count(*) AS batch_rows FROM bar_feed GROUP BY batch_id),
+faulty AS (
+    SELECT batch_id, ticker, trade_date, delivered_at,
+           CASE WHEN ticker IS NULL THEN 'null_ticker'
+                WHEN trade_date IS NULL THEN 'null_trade_date'
+                WHEN close IS NULL THEN 'null_close'
+                WHEN length(ticker) > 20 THEN 'ticker_too_long' END AS reason
+    FROM bar_feed
+)
+SELECT f.batch_id, f.ticker, f.trade_date, f.delivered_at, f.reason, s.batch_rows
+FROM faulty f JOIN sizes s USING (batch_id)
+WHERE f.reason IS NOT NULL"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT ticker, trade_date, count(*) AS row_count
+FROM bar_feed
+WHERE trade_date IS NOT NULL AND close IS NOT NULL AND (volume > 0 OR ticker = 'MKT COMPOSITE')
+GROUP BY ticker, trade_date
+HAVING count(*) > 1"""

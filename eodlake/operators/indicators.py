@@ -3,8 +3,8 @@
 Every indicator is a window over ``partitionBy("ticker").orderBy("trade_date")`` with a frame of the
 bar itself and up to n - 1 preceding *clean* bars (fewer at the start, no minimum history). All
 windows share that one specification, so Spark shuffles the panel by ticker once and sorts it once;
-indicators built on other indicators (volatility and RSI on the return, ATR on the true range) are a
-second window pass over the already partitioned, already sorted data.
+indicators built on other indicators (volatility and RSI on the return, ATR on the true range) are
+further window passes over the already partitioned, already sorted data.
 
 Values stay exact decimals and are rounded half away from zero only at the end, as in the marts'
 definitions; volatility is the one double computation (a square root).
@@ -32,6 +32,7 @@ HIGH_PERIOD = 252
 
 _SUM4 = DecimalType(20, 4)
 _VOLUME = DecimalType(19, 0)
+_COUNT = DecimalType(10, 0)
 
 
 def by_ticker() -> WindowSpec:
@@ -44,29 +45,38 @@ def trailing(n: int) -> WindowSpec:
     return by_ticker().rowsBetween(1 - n, Window.currentRow)
 
 
-# --------------------------------------------------------------- first pass: lags and bar frames
+# Frame sums are differences of running totals: sum over the last n bars = total through this bar
+# minus total through the bar n rows back. Running totals are incremental (one update per row) where
+# a moving frame re-aggregates its whole width for every row, and decimal totals stay exact.
 
 
-def prev_close() -> Column:
-    return F.lag("close").over(by_ticker())
+def running(col: Column) -> Column:
+    """Total of ``col`` from the ticker's first bar through this one (nulls skipped)."""
+    return F.sum(col).over(by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def is_first_bar() -> Column:
-    return F.row_number().over(by_ticker()) == 1
+def running_count(col: Column) -> Column:
+    return F.count(col).over(by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def daily_return_pct(prev: Column) -> Column:
-    """100 * (close - prev) / prev, exact, rounded to 4 places; null on a first bar or prev = 0."""
-    return half_up(percent_change(F.col("close"), prev), 4, RETURN)
+def trailing_sum(total: str, n: int) -> Column:
+    """Sum over the bar and up to n - 1 preceding bars, from a running-total column."""
+    back = F.lag(total, n).over(by_ticker())
+    return F.col(total) - F.coalesce(back, F.lit(0))
+
 
+def trailing_mean(total: str, count: str, n: int, places: int, dtype) -> Column:
+    """Exact mean over the frame from running total and running count columns, rounded half up."""
+    return half_up(F.try_divide(trailing_sum(total, n), trailing_sum(count, n).cast(_COUNT)), places, dtype)
 
-def moving_average(n: int) -> Column:
-    return half_up(F.avg("close").over(trailing(n)), 4, LEVEL)
+
+def prev_close() -> Column:
+    return F.lag("close").over(by_ticker())
 
 
-def average_volume(n: int = VOLUME_PERIOD) -> Column:
-    """Mean of the non-null volumes of the frame, rounded to a whole number."""
-    return half_up(F.avg(F.col("volume").cast(_VOLUME)).over(trailing(n)), 0, WHOLE)
+def daily_return_pct(prev: Column) -> Column:
+    """100 * (close - prev) / prev, exact, rounded to 4 places; null on a first bar or prev = 0."""
+    return half_up(percent_change(F.col("close"), prev), 4, RETURN)
 
 
 def period_high(n: int = HIGH_PERIOD) -> Column:
@@ -86,32 +96,21 @@ def true_range(prev: Column, first: Column) -> Column:
     return F.when(~first, widest).cast(LEVEL)
 
 
-# ------------------------------------------------------ second pass: frames over derived values
-
-
 def volatility(n: int = VOLATILITY_PERIOD) -> Column:
     """Sample standard deviation of the 4-place daily returns of the frame, 4 places."""
     return half_up(F.stddev_samp("daily_return_pct").over(trailing(n)), 4, LEVEL)
 
 
-def rsi(n: int = RSI_PERIOD) -> Column:
-    """Relative strength index from simple sums of percentage gains G and losses L.
+def rsi(gains: Column, losses: Column) -> Column:
+    """Relative strength index from the frame's sums of percentage gains G and losses L.
 
     100 - 100 / (1 + G / L) equals 100 * G / (G + L), which needs one exact division; it is 100 when
     L = 0, so a first bar and a flat series score 100 and the value is never null.
     """
-    ret = F.col("daily_return_pct")
-    gain = F.when(ret > 0, ret).otherwise(F.lit(0)).cast(RETURN)
-    loss = F.when(ret < 0, -ret).otherwise(F.lit(0)).cast(RETURN)
-    g = F.sum(gain).over(trailing(n)).cast(_SUM4)
-    lo = F.sum(loss).over(trailing(n)).cast(_SUM4)
+    g, lo = gains.cast(_SUM4), losses.cast(_SUM4)
     return F.when(lo == 0, F.lit(100).cast(PERCENT2)).otherwise(percent_of(g, g + lo, 2, PERCENT2))
 
 
-def average_true_range(n: int = ATR_PERIOD) -> Column:
-    return half_up(F.avg("true_range").over(trailing(n)), 4, LEVEL)
-
-
 def volume_ratio() -> Column:
     """Volume over its rounded 20-bar average, 4 places; null when the average is 0 or null."""
     return ratio_half_up(F.col("volume").cast(_VOLUME), F.col("avg_vol_20d"), 4, LEVEL)
@@ -127,11 +126,13 @@ def pct_of_high() -> Column:
 def indicator_panel(clean: DataFrame) -> DataFrame:
     """The clean bars with every per-ticker indicator column attached.
 
-    Two window passes over one specification: the first takes lags and plain frame aggregates of
-    the bars, the second aggregates the values derived from them (return, true range). Unused
-    columns are pruned by the optimizer, so the single-indicator marts below reuse this plan
-    without paying for the others.
+    Three window passes over one specification (the data is shuffled by ticker and sorted once):
+    lags, running totals and the 252-bar high of the bars; then the return and true range with their
+    running totals and the volatility frame; then frame sums as differences of running totals.
+    Unused columns are pruned by the optimizer, so the single-indicator marts below reuse this
+    plan without paying for the others.
     """
+    volume = F.col("volume").cast(_VOLUME)
     bars = clean.select(
         "ticker",
         "trade_date",
@@ -140,29 +141,40 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
         "close",
         "volume",
         prev_close().alias("prev_close"),
-        is_first_bar().alias("is_first_bar"),
-        moving_average(SHORT_AVERAGE).alias("ma_20d"),
-        moving_average(LONG_AVERAGE).alias("ma_50d"),
-        average_volume().alias("avg_vol_20d"),
+        (F.row_number().over(by_ticker()) == 1).alias("is_first_bar"),
+        running(F.col("close")).alias("_close_total"),
+        running_count(F.col("close")).alias("_close_count"),
+        running(volume).alias("_volume_total"),
+        running_count(volume).alias("_volume_count"),
         period_high().alias("high_52w"),
         period_return().alias("period_return_20d"),
     )
     prev, first = F.col("prev_close"), F.col("is_first_bar")
+    ret = F.col("daily_return_pct")
     derived = bars.withColumns(
+        {"daily_return_pct": daily_return_pct(prev), "true_range": true_range(prev, first)}
+    ).withColumns(
         {
-            "daily_return_pct": daily_return_pct(prev),
-            "true_range": true_range(prev, first),
-            "vol_ratio": volume_ratio(),
-            "pct_of_52w_high": pct_of_high(),
+            "_gain_total": running(F.when(ret > 0, ret).otherwise(F.lit(0)).cast(RETURN)),
+            "_loss_total": running(F.when(ret < 0, -ret).otherwise(F.lit(0)).cast(RETURN)),
+            "_range_total": running(F.col("true_range")),
+            "_range_count": running_count(F.col("true_range")),
+            "vol_20d": volatility(),
         }
     )
-    return derived.withColumns(
+    framed = derived.withColumns(
         {
-            "vol_20d": volatility(),
-            "rsi_14d": rsi(),
-            "atr_14d": average_true_range(),
+            "ma_20d": trailing_mean("_close_total", "_close_count", SHORT_AVERAGE, 4, LEVEL),
+            "ma_50d": trailing_mean("_close_total", "_close_count", LONG_AVERAGE, 4, LEVEL),
+            "avg_vol_20d": trailing_mean("_volume_total", "_volume_count", VOLUME_PERIOD, 0, WHOLE),
+            "atr_14d": trailing_mean("_range_total", "_range_count", ATR_PERIOD, 4, LEVEL),
+            "rsi_14d": rsi(trailing_sum("_gain_total", RSI_PERIOD), trailing_sum("_loss_total", RSI_PERIOD)),
         }
     )
+    return framed.withColumns({"vol_ratio": volume_ratio(), "pct_of_52w_high": pct_of_high()}).drop(
+        "_close_total", "_close_count", "_volume_total", "_volume_count", "_gain_total", "_loss_total",
+        "_range_total", "_range_count",
+    )
 
 
 def daily_returns(clean: DataFrame) -> DataFrame:
@@ -208,3 +220,25 @@ def volume_ratios(clean: DataFrame) -> DataFrame:
 def period_returns(clean: DataFrame) -> DataFrame:
     """Unrounded 20-bar percentage return of every ticker, the benchmark included."""
     return indicator_panel(clean).select("ticker", "trade_date", "period_return_20d")
+
+
+# Reference SQL (DuckDB) of the daily return. Prices are taken in integer units of 0.0001, and the
+# return in units of 0.0001 percent is rounded half away from zero with integer division:
+# q = sign(a * b) * ((2|a| + |b|) // (2|b|)) for a / b.
+DAILY_RETURNS_CTE = """
+priced AS (
+    SELECT ticker, trade_date, close,
+           lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close
+    FROM clean
+),
+units AS (
+    SELECT *, CAST(close * 10000 AS HUGEINT) AS cu, CAST(prev_close * 10000 AS HUGEINT) AS pu FROM priced
+),
+returns AS (
+    SELECT ticker, trade_date, close, prev_close,
+           CASE WHEN pu IS NULL OR pu = 0 THEN NULL
+                ELSE CAST(CAST(sign((cu - pu) * pu) * ((2 * abs((cu - pu) * 1000000) + abs(pu)) // (2 * abs(pu)))
+                               AS DECIMAL(38, 0)) * CAST(0.0001 AS DECIMAL(5, 4)) AS DECIMAL(18, 4))
+           END AS daily_return_pct
+    FROM units
+)"""

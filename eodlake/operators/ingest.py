@@ -248,3 +248,19 @@ def ingest_report(
             F.coalesce(F.col("benchmark_fetched"), F.lit(False)).alias("benchmark_fetched"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the universe and its resolution. Edge white space is the Unicode
+# White_Space set: tab, line feed, vertical tab, form feed, carriage return, next line, and the
+# space separators.
+UNIVERSE_CTE = r"""
+universe AS (
+    SELECT sheet_row,
+           regexp_replace(symbol, '^[\t\n\x{0B}\f\r\x{85}\pZ]+|[\t\n\x{0B}\f\r\x{85}\pZ]+$', '', 'g') AS symbol
+    FROM universe_sheet WHERE symbol IS NOT NULL
+)"""
+LOAD_UNIVERSE_SQL = f"WITH {UNIVERSE_CTE}\nSELECT * FROM universe"
+RESOLVE_INSTRUMENTS_SQL = f"""WITH {UNIVERSE_CTE}
+SELECT u.symbol, min(i.instrument_token) AS instrument_token
+FROM (SELECT DISTINCT symbol FROM universe) u JOIN instruments i ON i.instrument = 'MAIN:' || u.symbol
+GROUP BY u.symbol"""

@@ -180,3 +180,37 @@ def ticker_history(features: DataFrame, ticker: str | None = None) -> DataFrame:
         "daily_return_pct",
         "vol_20d",
     )
+
+
+# Reference SQL (DuckDB) of the market views, over a ``returns`` relation defined by the caller.
+LATEST_TRADE_DATE_SELECT = "SELECT max(trade_date) AS latest_date FROM returns"
+TRADING_DATES_SELECT = """
+SELECT DISTINCT trade_date,
+       (SELECT min(trade_date) FROM returns) AS first_date,
+       (SELECT max(trade_date) FROM returns) AS last_date
+FROM returns"""
+LIST_TICKERS_SELECT = "SELECT DISTINCT ticker FROM returns"
+MARKET_BREADTH_SELECT = """
+SELECT trade_date, count(*) AS total,
+       count(*) FILTER (WHERE daily_return_pct > 0) AS gainers,
+       count(*) FILTER (WHERE daily_return_pct < 0) AS losers,
+       count(*) FILTER (WHERE daily_return_pct = 0) AS flat
+FROM returns WHERE daily_return_pct IS NOT NULL GROUP BY trade_date"""
+TOP_GAINERS_SELECT = """
+SELECT trade_date, rank, ticker, CAST(round_even(daily_return_pct, 2) AS DECIMAL(18, 2)) AS return_pct
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY daily_return_pct DESC, ticker) AS INTEGER) AS rank
+      FROM returns WHERE daily_return_pct IS NOT NULL)
+WHERE rank <= 10"""
+TOP_LOSERS_SELECT = """
+SELECT trade_date, rank, ticker, CAST(round_even(daily_return_pct, 2) AS DECIMAL(18, 2)) AS return_pct
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY daily_return_pct ASC, ticker) AS INTEGER) AS rank
+      FROM returns WHERE daily_return_pct IS NOT NULL)
+WHERE rank <= 10"""
+RETURN_HEATMAP_SELECT = """
+SELECT trade_date, ticker, daily_return_pct,
+       CAST(abs(daily_return_pct) AS DECIMAL(18, 4)) AS abs_return,
+       CAST(least(greatest(daily_return_pct, -5), 5) AS DECIMAL(18, 4)) AS color_value
+FROM returns WHERE daily_return_pct IS NOT NULL AND daily_return_pct <> 0"""
+RETURN_DIRECTION_SELECT = """
+SELECT ticker, trade_date, CASE WHEN daily_return_pct >= 0 THEN 'green' ELSE 'red' END AS direction
+FROM returns"""

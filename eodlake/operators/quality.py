@@ -77,3 +77,10 @@ def quality_gate(layers: Mapping[str, DataFrame], benchmark: str = BENCHMARK_TIC
         F.lit(OHLCV_CHECK).alias("check_name"), "violations"
     )
     return not_null.unionByName(dupes).unionByName(ohlcv).withColumn("passed", F.col("violations") == 0)
+
+
+# Reference SQL (DuckDB) of the OHLCV check, over a ``clean`` relation defined by the caller.
+INVALID_OHLCV_SELECT = """
+SELECT * FROM clean
+WHERE ticker <> 'MKT COMPOSITE'
+  AND (close <= 0 OR open <= 0 OR high <= 0 OR low <= 0 OR volume < 0 OR high < low)"""

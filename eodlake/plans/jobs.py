@@ -187,7 +187,7 @@ def saved_screen_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Staging and mart tables over one materialized panel, so checks scan it once."""
     clean = clean_bars(spark, data_dir)
-    return ft.layer_tables(clean, panel=materialize(ft.feature_panel(clean)))
+    return ft.layer_tables(clean, panel=materialize(ft.feature_panel(clean), "checked-panel"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

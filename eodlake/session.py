@@ -55,11 +55,13 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+def materialize(df, label: str = "materialized"):
+    """Write ``df`` as Parquet under the shared work folder and return a DataFrame reading it.
 
-    Used where several outputs are derived from one expensive intermediate, so it is computed
-    once, and to cut long lineages; recovery after a lost executor reads the saved copy.
+    Used where several outputs or checks read one expensive intermediate, so it is computed once,
+    and to cut long lineages: recovery after a lost executor reads the saved copy instead of
+    recomputing from the landed tables.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
