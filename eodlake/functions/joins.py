@@ -19,3 +19,14 @@ def broadcast_if_bounded(side: DataFrame, max_rows: int = DATE_TABLE_MAX_ROWS) -
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
+
+
+def broadcast_if_bounded_by(side: DataFrame, bound_by: DataFrame, max_rows: int = DATE_TABLE_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when ``bound_by``, which has at least as many rows, is small.
+
+    For a side built by left-joining a cheap table to one-row-per-key lookups, counting the cheap
+    table bounds the side without computing the lookups twice.
+    """
+    if bound_by.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side

@@ -50,15 +50,14 @@ def accepted_deliveries(feed: DataFrame, max_ticker_length: int = MAX_TICKER_LEN
 def latest_per_key(deliveries: DataFrame) -> DataFrame:
     """Per (ticker, trade_date), the values of the latest delivery, stamped with its delivered_at.
 
-    Rows sharing the latest delivered_at are identical, so taking the struct maximum ordered by
-    delivered_at first picks that delivery whatever the input order.
+    Rows sharing the latest delivered_at are identical, so taking each value at the maximum
+    delivered_at picks that one delivery whatever the input order. One aggregate per column lets
+    the optimizer drop columns a consumer never reads all the way down to the scan, and every
+    buffer is fixed-width, so the aggregation is hash-based with map-side partial aggregation.
     """
-    latest = F.max(F.struct("delivered_at", *_VALUES)).alias("latest")
-    return deliveries.groupBy("ticker", "trade_date").agg(latest).select(
-        "ticker",
-        "trade_date",
-        *[F.col(f"latest.{c}").alias(c) for c in _VALUES],
-        F.col("latest.delivered_at").alias("ingested_at"),
+    return deliveries.groupBy("ticker", "trade_date").agg(
+        *[F.max_by(c, "delivered_at").alias(c) for c in _VALUES],
+        F.max("delivered_at").alias("ingested_at"),
     )
 
 

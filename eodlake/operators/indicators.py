@@ -79,8 +79,33 @@ def daily_return_pct(prev: Column) -> Column:
     return half_up(percent_change(F.col("close"), prev), 4, RETURN)
 
 
-def period_high(n: int = HIGH_PERIOD) -> Column:
-    return F.max("high").over(trailing(n))
+# Block length for long moving maxima: the max over n rows is the max of n // BLOCK block maxima
+# taken at lags 0, BLOCK, 2 * BLOCK, ... and one shorter tail block.
+MAX_BLOCK = 16
+
+
+def block_maxima(col: str, n: int, block: int = MAX_BLOCK) -> dict[str, Column]:
+    """Moving maxima over ``block`` rows and over the tail ``n % block`` rows (first pass)."""
+    parts = {f"_{col}_max_block": F.max(col).over(trailing(block))}
+    if n % block:
+        parts[f"_{col}_max_tail"] = F.max(col).over(trailing(n % block))
+    return parts
+
+
+def trailing_max(col: str, n: int, block: int = MAX_BLOCK) -> Column:
+    """Max of ``col`` over the bar and up to n - 1 preceding bars, from ``block_maxima`` columns.
+
+    A moving max re-scans its whole frame for every row; composing the frame from block maxima at
+    fixed lags costs about block + n / block steps per row instead of n. ``greatest`` skips the
+    nulls that lags give before a ticker's first bars, as ``max`` skips null values.
+    """
+    full = n // block
+    spec = by_ticker()
+    parts = [F.col(f"_{col}_max_block")]
+    parts += [F.lag(f"_{col}_max_block", j * block).over(spec) for j in range(1, full)]
+    if n % block:
+        parts.append(F.lag(f"_{col}_max_tail", full * block).over(spec))
+    return F.greatest(*parts) if len(parts) > 1 else parts[0]
 
 
 def period_return(n: int = RETURN_PERIOD) -> Column:
@@ -146,13 +171,17 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
         running_count(F.col("close")).alias("_close_count"),
         running(volume).alias("_volume_total"),
         running_count(volume).alias("_volume_count"),
-        period_high().alias("high_52w"),
+        *[c.alias(name) for name, c in block_maxima("high", HIGH_PERIOD).items()],
         period_return().alias("period_return_20d"),
     )
     prev, first = F.col("prev_close"), F.col("is_first_bar")
     ret = F.col("daily_return_pct")
     derived = bars.withColumns(
-        {"daily_return_pct": daily_return_pct(prev), "true_range": true_range(prev, first)}
+        {
+            "daily_return_pct": daily_return_pct(prev),
+            "true_range": true_range(prev, first),
+            "high_52w": trailing_max("high", HIGH_PERIOD),
+        }
     ).withColumns(
         {
             "_gain_total": running(F.when(ret > 0, ret).otherwise(F.lit(0)).cast(RETURN)),
@@ -173,7 +202,7 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
     )
     return framed.withColumns({"vol_ratio": volume_ratio(), "pct_of_52w_high": pct_of_high()}).drop(
         "_close_total", "_close_count", "_volume_total", "_volume_count", "_gain_total", "_loss_total",
-        "_range_total", "_range_count",
+        "_range_total", "_range_count", "_high_max_block", "_high_max_tail",
     )
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.functions.joins import broadcast_if_bounded
+from eodlake.functions.joins import broadcast_if_bounded_by
 from eodlake.operators.market import as_of
 from eodlake.operators.ranking import rank_within
 from eodlake.schema import BENCHMARK_TICKER, FEATURE_COLUMNS, LEVEL
@@ -25,9 +25,6 @@ VOL_RATIO_FLOOR = 5
 # Row bound for broadcasting the saved screens to every task.
 SAVED_SCREENS_MAX = 1_000_000
 
-_SCREENED = ["daily_return_pct", "rsi_14d", "pct_of_52w_high", "vol_20d", "vol_ratio"]
-
-
 @dataclass(frozen=True)
 class ScreenBounds:
     """Inclusive bounds of one screen; ``None`` means the slider's default."""
@@ -199,7 +196,8 @@ def saved_screen_results(features: DataFrame, screens: DataFrame, benchmark: str
         F.coalesce("s.min_vol_ratio", F.lit(0.0)).alias("lo_vol_ratio"),
         "s.outperformers_only",
     )
-    pairs = stocks(features, benchmark).join(broadcast_if_bounded(resolved, SAVED_SCREENS_MAX), "trade_date")
+    # One row per screen: the left join to one-row-per-date extremes adds none.
+    pairs = stocks(features, benchmark).join(broadcast_if_bounded_by(resolved, screens, SAVED_SCREENS_MAX), "trade_date")
     col = F.col
     kept = pairs.where(
         col("daily_return_pct").between(col("lo_return"), col("hi_return"))

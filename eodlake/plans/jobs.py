@@ -185,8 +185,8 @@ def saved_screen_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staging and mart tables over one materialized panel, so checks scan it once."""
-    clean = clean_bars(spark, data_dir)
+    """Staging and mart tables over a materialized staging layer and panel, so checks scan each once."""
+    clean = materialize(clean_bars(spark, data_dir), "checked-clean")
     return ft.layer_tables(clean, panel=materialize(ft.feature_panel(clean), "checked-panel"))
 
 
