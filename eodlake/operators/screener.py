@@ -209,3 +209,34 @@ def saved_screen_results(features: DataFrame, screens: DataFrame, benchmark: str
     )
     ranked = rank_within(kept, ["screen_id"], by_strength())
     return ranked.select("screen_id", "trade_date", "ticker", "relative_strength_20d", "rank")
+
+
+# Display labels of the on-screen screener table, in display order (the benchmark's return is
+# shown apart, as a metric, not as a column).
+SCREEN_REPORT_LABELS = {
+    "ticker": "Ticker",
+    "trade_date": "Date",
+    "close": "Close",
+    "daily_return_pct": "Return %",
+    "ma_20d": "MA 20D",
+    "ma_50d": "MA 50D",
+    "vol_20d": "Volatility 20D",
+    "rsi_14d": "RSI 14D",
+    "atr_14d": "ATR 14D",
+    "vol_ratio": "Volume Ratio",
+    "high_52w": "52W High",
+    "pct_of_52w_high": "% of 52W High",
+    "stock_20d_return": "Stock 20D Return %",
+    "relative_strength_20d": "Relative Strength 20D",
+}
+
+
+def screen_report(screened: DataFrame) -> DataFrame:
+    """The on-screen table of a ranked screen: numbers rounded half to even to 2 places after
+    filtering and ranking, display labels, rank kept for ordering."""
+    two = "decimal(18,2)"
+    cols = [
+        (F.col(c) if c in ("ticker", "trade_date") else F.bround(F.col(c), 2).cast(two)).alias(label)
+        for c, label in SCREEN_REPORT_LABELS.items()
+    ]
+    return screened.select(*cols, "rank")

@@ -157,3 +157,11 @@ def test_saved_screens_take_defaults_and_reject_inverted_bounds(spark):
     assert [t for _, t in sorted(got[1])] == ["HOT", "THIN", "FAR", "EDGE", "PAR", "NORS"]
     assert [t for _, t in sorted(got[2])] == ["EDGE"]
     assert 3 not in got and 4 not in got
+
+
+def test_screen_report_rounds_after_ranking_and_labels(spark):
+    f = features_frame(spark)
+    report = sc.screen_report(sc.default_screen(f, benchmark="INDEX")).orderBy("rank").collect()
+    assert list(report[0].asDict())[:3] == ["Ticker", "Date", "Close"] and "Relative Strength 20D" in report[0]
+    edge = [r for r in report if r["Ticker"] == "EDGE"][0]
+    assert edge["Relative Strength 20D"] == Decimal("0.00") and edge["rank"] == 4
