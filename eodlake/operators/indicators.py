@@ -271,3 +271,72 @@ returns AS (
            END AS daily_return_pct
     FROM units
 )"""
+
+
+def _half_up_div(num: str, den: str) -> str:
+    """SQL for num / den of integers rounded half away from zero, by integer division."""
+    return f"(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) // (2 * abs({den}))))"
+
+
+def _scaled(units: str, places: int, dtype: str) -> str:
+    """SQL turning an integer count of 10^-places units into a decimal, exactly."""
+    step = f"CAST(0.{'0' * (places - 1)}1 AS DECIMAL({places + 1}, {places}))" if places else "1"
+    return f"CAST(CAST({units} AS DECIMAL(38, 0)) * {step} AS {dtype})"
+
+
+def _rows(n: int) -> str:
+    return f"OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+# Reference SQL (DuckDB) of the decimal indicator marts over a ``clean`` relation (and ``returns``
+# for RSI). Prices, volumes and returns are taken in integer units, frame sums are exact, and every
+# mean or ratio is rounded half away from zero by integer division.
+INDICATOR_FRAMES_CTE = f"""
+framed AS (
+    SELECT ticker, trade_date, close, high, low, volume,
+           CAST(close * 10000 AS HUGEINT) AS cu,
+           CAST(high * 10000 AS HUGEINT) AS hu,
+           CAST(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) * 10000 AS HUGEINT) AS pu,
+           row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS bar,
+           sum(CAST(close * 10000 AS HUGEINT)) {_rows(20)} AS s20, count(close) {_rows(20)} AS n20,
+           sum(CAST(close * 10000 AS HUGEINT)) {_rows(50)} AS s50, count(close) {_rows(50)} AS n50,
+           sum(CAST(volume AS HUGEINT)) {_rows(20)} AS v20, count(volume) {_rows(20)} AS nv20,
+           max(high) {_rows(252)} AS high_52w
+    FROM clean
+)"""
+
+MOVING_AVERAGES_SELECT = f"""
+SELECT ticker, trade_date, close,
+       {_scaled(_half_up_div("s20", "n20"), 4, "DECIMAL(18, 4)")} AS ma_20d,
+       {_scaled(_half_up_div("s50", "n50"), 4, "DECIMAL(18, 4)")} AS ma_50d
+FROM framed"""
+
+VOLUME_RATIO_SELECT = f"""
+SELECT ticker, trade_date, volume, avg_vol_20d,
+       CASE WHEN avg_vol_20d <> 0 THEN
+            {_scaled(_half_up_div("CAST(volume AS HUGEINT) * 10000", "CAST(avg_vol_20d AS HUGEINT)"), 4, "DECIMAL(18, 4)")}
+       END AS vol_ratio,
+       high_52w,
+       CASE WHEN high_52w <> 0 THEN
+            {_scaled(_half_up_div("cu * 10000", "CAST(high_52w * 10000 AS HUGEINT)"), 2, "DECIMAL(18, 2)")}
+       END AS pct_of_52w_high
+FROM (SELECT *, CASE WHEN nv20 > 0 THEN CAST({_half_up_div("v20", "nv20")} AS DECIMAL(20, 0)) END AS avg_vol_20d
+      FROM framed)"""
+
+ATR_SELECT = f"""
+SELECT ticker, trade_date, {_scaled("tr", 4, "DECIMAL(18, 4)")} AS true_range,
+       CASE WHEN count(tr) {_rows(14)} > 0 THEN
+            {_scaled(_half_up_div(f"sum(tr) {_rows(14)}", f"count(tr) {_rows(14)}"), 4, "DECIMAL(18, 4)")}
+       END AS atr_14d
+FROM (SELECT ticker, trade_date, greatest(hu - CAST(low * 10000 AS HUGEINT), abs(hu - pu),
+                                          abs(CAST(low * 10000 AS HUGEINT) - pu)) AS tr
+      FROM framed WHERE bar > 1)"""
+
+RSI_SELECT = f"""
+SELECT ticker, trade_date,
+       CASE WHEN l = 0 THEN CAST(100 AS DECIMAL(18, 2))
+            ELSE {_scaled(_half_up_div("10000 * g", "g + l"), 2, "DECIMAL(18, 2)")} END AS rsi_14d
+FROM (SELECT ticker, trade_date,
+             sum(CASE WHEN ru > 0 THEN ru ELSE 0 END) {_rows(14)} AS g,
+             sum(CASE WHEN ru < 0 THEN -ru ELSE 0 END) {_rows(14)} AS l
+      FROM (SELECT ticker, trade_date, CAST(daily_return_pct * 10000 AS HUGEINT) AS ru FROM returns))"""

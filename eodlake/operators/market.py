@@ -214,3 +214,22 @@ FROM returns WHERE daily_return_pct IS NOT NULL AND daily_return_pct <> 0"""
 RETURN_DIRECTION_SELECT = """
 SELECT ticker, trade_date, CASE WHEN daily_return_pct >= 0 THEN 'green' ELSE 'red' END AS direction
 FROM returns"""
+MARKET_PULSE_SELECT = """
+SELECT trade_date, total, gainers, losers,
+       CAST(round_even(100.0 * gainers / total, 0) AS INTEGER) AS gainers_pct,
+       CAST(round_even(100.0 * losers / total, 0) AS INTEGER) AS losers_pct,
+       best_ticker, CAST(round_even(best, 2) AS DECIMAL(18, 2)) AS best_return,
+       worst_ticker, CAST(round_even(worst, 2) AS DECIMAL(18, 2)) AS worst_return
+FROM (SELECT trade_date, count(*) AS total,
+             count(*) FILTER (WHERE daily_return_pct > 0) AS gainers,
+             count(*) FILTER (WHERE daily_return_pct < 0) AS losers,
+             first(ticker ORDER BY daily_return_pct DESC, ticker) AS best_ticker, max(daily_return_pct) AS best,
+             first(ticker ORDER BY daily_return_pct ASC, ticker) AS worst_ticker, min(daily_return_pct) AS worst
+      FROM returns WHERE daily_return_pct IS NOT NULL GROUP BY trade_date)"""
+BREADTH_LONG_SELECT = f"""
+SELECT trade_date, category, count, label FROM (
+    SELECT trade_date, 'Gainers' AS category, gainers AS count, '▲ ' || gainers AS label FROM ({MARKET_BREADTH_SELECT})
+    UNION ALL
+    SELECT trade_date, 'Losers', losers, '▼ ' || losers FROM ({MARKET_BREADTH_SELECT})
+    UNION ALL
+    SELECT trade_date, 'Flat', flat, '— ' || flat FROM ({MARKET_BREADTH_SELECT}))"""

@@ -26,6 +26,12 @@ CASES = {
     "top_losers": (jobs.top_losers, reference_sql.TOP_LOSERS_SQL),
     "return_heatmap": (jobs.return_heatmap, reference_sql.RETURN_HEATMAP_SQL),
     "return_direction": (jobs.return_direction, reference_sql.RETURN_DIRECTION_SQL),
+    "market_pulse": (jobs.market_pulse, reference_sql.MARKET_PULSE_SQL),
+    "breadth_long": (jobs.breadth_long, reference_sql.BREADTH_LONG_SQL),
+    "moving_averages": (jobs.moving_averages, reference_sql.MOVING_AVERAGES_SQL),
+    "volume_ratio": (jobs.volume_ratio, reference_sql.VOLUME_RATIO_SQL),
+    "atr_14d": (jobs.atr_14d, reference_sql.ATR_14D_SQL),
+    "rsi_14d": (jobs.rsi_14d, reference_sql.RSI_14D_SQL),
     "load_universe": (jobs.load_universe, ingest.LOAD_UNIVERSE_SQL),
     "resolve_instruments": (jobs.resolve_instruments, ingest.RESOLVE_INSTRUMENTS_SQL),
 }
