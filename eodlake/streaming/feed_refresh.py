@@ -18,16 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.operators import feed as fd
-from eodlake.plans.refresh import apply_feature_changes, restate
-from eodlake.schema import BENCHMARK_TICKER, FEATURE_COLUMNS, FEATURE_SCHEMA, FEED_SCHEMA, PRICE_KEY
-from eodlake.sources.raw_store import RawTable, path_exists
-
-
-def feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored feature table, or an empty one before the first write."""
-    if path_exists(spark, path):
-        return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(FEATURE_COLUMNS)
-    return spark.createDataFrame([], FEATURE_SCHEMA)
+from eodlake.plans.refresh import restate
+from eodlake.sources.feature_store import apply_changes, read_features
+from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
+from eodlake.session import materialize
+from eodlake.sources.raw_store import RawTable
 
 
 def apply_feed_batch(spark: SparkSession, batch: DataFrame, target: str, benchmark: str = BENCHMARK_TICKER) -> None:
@@ -38,9 +33,9 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, target: str, benchma
     if report.isEmpty():
         return
     features_path = f"{target}/features"
-    old = feature_table(spark, features_path)
-    changes = restate(spark, raw.read(), old, report.select(*PRICE_KEY), benchmark)
-    apply_feature_changes(spark, features_path, changes)
+    old = read_features(spark, features_path)
+    changes = materialize(restate(spark, raw.read(), old, report.select(*PRICE_KEY), benchmark), "restated")
+    apply_changes(spark, features_path, changes)
 
 
 def start_feed_refresh(
@@ -86,4 +81,4 @@ def refresh_until_caught_up(
         spark, landing_dir, target, checkpoint, file_glob, max_files_per_trigger, True, benchmark
     )
     query.awaitTermination()
-    return feature_table(spark, f"{target}/features")
+    return read_features(spark, f"{target}/features")

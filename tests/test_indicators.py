@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eodlake.operators import features as ft
 from eodlake.operators import indicators as ind
 from eodlake.schema import FEATURE_COLUMNS
-from tests.helpers import by_key, dec, raw_frame
+from tests.helpers import by_key, raw_frame
 
 # Invented bars exercising warm-up, a dropped zero-volume day, null prices, rounding ties and zero
 # denominators; the benchmark is named INDEX here.
