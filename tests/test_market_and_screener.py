@@ -165,3 +165,23 @@ def test_screen_report_rounds_after_ranking_and_labels(spark):
     assert list(report[0].asDict())[:3] == ["Ticker", "Date", "Close"] and "Relative Strength 20D" in report[0]
     edge = [r for r in report if r["Ticker"] == "EDGE"][0]
     assert edge["Relative Strength 20D"] == Decimal("0.00") and edge["rank"] == 4
+
+
+def test_csv_export_round_trip_and_empty_screen(spark, scratch):
+    import csv
+
+    from eodlake.sources.csv_export import export_screen_csv, read_screen_csv
+
+    f = features_frame(spark)
+    path = export_screen_csv(spark, sc.default_screen(f, benchmark="INDEX"), D, scratch)
+    assert path.endswith(f"screener_{D.isoformat()}.csv")
+    with open(path) as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == FEATURE_COLUMNS
+    assert [line[0] for line in lines[1:]] == ["HOT", "THIN", "FAR", "EDGE", "PAR", "NORS"]
+    back = read_screen_csv(spark, path).collect()
+    assert [r["ticker"] for r in back] == ["HOT", "THIN", "FAR", "EDGE", "PAR", "NORS"]
+    assert back[3]["relative_strength_20d"] == Decimal("0.00") and back[0]["rsi_14d"] == Decimal("60.01")
+    empty = export_screen_csv(spark, sc.sweep_preset(f.where("ticker = 'HOT'"), benchmark="INDEX"), D, f"{scratch}/e")
+    with open(empty) as fh:
+        assert fh.read().strip().split(",") == FEATURE_COLUMNS
