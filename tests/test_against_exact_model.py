@@ -21,7 +21,7 @@ def _same(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.01"])
 def landed(request, spark, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):

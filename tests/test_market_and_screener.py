@@ -18,7 +18,7 @@ def returns_frame(spark, values, date=D):
     return spark.createDataFrame([(t, date, None if v is None else Decimal(str(v))) for t, v in values], RETURNS_SCHEMA)
 
 
-# One date's returns, the benchmark (INDEX) counted as a stock; H has no return.
+# Invented returns on one date, the benchmark (INDEX) counted as a stock; H has no return.
 DAY = [("A", 7), ("B", 7), ("C", 1), ("D", 0.25), ("INDEX", 0.5), ("E", 0), ("F", -1), ("G", -6), ("H", None)]
 
 
@@ -77,7 +77,8 @@ FEATURES_SCHEMA = StructType(
     ]
 )
 
-# ticker, rsi, pct_of_high, vol_20d, vol_ratio, relative strength; every return is 1.
+# Invented snapshot rows: ticker, rsi, pct_of_high, vol_20d, vol_ratio, relative strength; every
+# return is 1.
 SCREEN_ROWS = [
     ("EDGE", 60, 85, 2, 1, 0.001),
     ("HOT", 60.01, 90, 2, 2, 5),
