@@ -33,7 +33,7 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, target: str, benchma
     if report.isEmpty():
         return
     features_path = f"{target}/features"
-    old = read_features(spark, features_path)
+    old = read_features(spark, features_path, with_partitions=True)
     changes = materialize(restate(spark, raw.read(), old, report.select(*PRICE_KEY), benchmark), "restated")
     apply_changes(spark, features_path, changes)
 
