@@ -299,3 +299,8 @@ def streaming_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_ingest.ingest_until_caught_up(
         spark, data_dir, sheet, instruments, target, f"{target}/_checkpoint", file_glob="candle_responses.parquet"
     )
+
+
+def screener_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screener's on-screen table for the latest default screen: labelled, 2-place values."""
+    return sc.screen_report(sc.default_screen(daily_features(spark, data_dir)))
