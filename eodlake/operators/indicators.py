@@ -30,6 +30,9 @@ ATR_PERIOD = 14
 VOLUME_PERIOD = 20
 HIGH_PERIOD = 252
 
+# Most earlier clean bars any indicator of a bar reads (the 252-bar high).
+MAX_LOOKBACK = HIGH_PERIOD - 1
+
 _SUM4 = DecimalType(20, 4)
 _VOLUME = DecimalType(19, 0)
 _COUNT = DecimalType(10, 0)
