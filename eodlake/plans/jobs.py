@@ -22,7 +22,7 @@ from eodlake.operators import ingest as ig
 from eodlake.plans import ingest_runs, refresh
 from eodlake.session import materialize, run_dir
 from eodlake.streaming import feed_refresh, response_ingest
-from eodlake.sources.csv_export import export_screen_csv, read_screen_csv
+from eodlake.sources.csv_export import EXPORT_SCHEMA, export_screen_csv, read_screen_csv
 from eodlake.sources.landed import (
     read_bar_feed,
     read_candle_responses,
@@ -229,6 +229,8 @@ def screener_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest default screen written as screener_<date>.csv, read back."""
     features = daily_features(spark, data_dir)
     as_of = features.agg(F.max("trade_date")).first()[0]
+    if as_of is None:
+        return spark.createDataFrame([], EXPORT_SCHEMA)
     path = export_screen_csv(spark, sc.default_screen(features, as_of), as_of, run_dir(spark, "screener-export"))
     return read_screen_csv(spark, path)
 
