@@ -233,3 +233,8 @@ SELECT trade_date, category, count, label FROM (
     SELECT trade_date, 'Losers', losers, '▼ ' || losers FROM ({MARKET_BREADTH_SELECT})
     UNION ALL
     SELECT trade_date, 'Flat', flat, '— ' || flat FROM ({MARKET_BREADTH_SELECT}))"""
+RETURNS_SNAPSHOT_SELECT = """
+SELECT ticker, daily_return_pct,
+       CAST(row_number() OVER (ORDER BY daily_return_pct DESC, ticker) AS INTEGER) AS rank
+FROM returns
+WHERE daily_return_pct IS NOT NULL AND trade_date = (SELECT max(trade_date) FROM returns)"""

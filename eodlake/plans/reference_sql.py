@@ -25,6 +25,7 @@ from eodlake.operators.market import (
     MARKET_PULSE_SELECT,
     RETURN_DIRECTION_SELECT,
     RETURN_HEATMAP_SELECT,
+    RETURNS_SNAPSHOT_SELECT,
     TOP_GAINERS_SELECT,
     TOP_LOSERS_SELECT,
     TRADING_DATES_SELECT,
@@ -60,3 +61,4 @@ MOVING_AVERAGES_SQL = _over(_FRAMES, MOVING_AVERAGES_SELECT)
 VOLUME_RATIO_SQL = _over(_FRAMES, VOLUME_RATIO_SELECT)
 ATR_14D_SQL = _over(_FRAMES, ATR_SELECT)
 RSI_14D_SQL = _over(_RETURNS, RSI_SELECT)
+RETURNS_SNAPSHOT_SQL = _over(_RETURNS, RETURNS_SNAPSHOT_SELECT)

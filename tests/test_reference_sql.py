@@ -27,6 +27,7 @@ CASES = {
     "return_heatmap": (jobs.return_heatmap, reference_sql.RETURN_HEATMAP_SQL),
     "return_direction": (jobs.return_direction, reference_sql.RETURN_DIRECTION_SQL),
     "market_pulse": (jobs.market_pulse, reference_sql.MARKET_PULSE_SQL),
+    "returns_snapshot": (jobs.returns_snapshot, reference_sql.RETURNS_SNAPSHOT_SQL),
     "breadth_long": (jobs.breadth_long, reference_sql.BREADTH_LONG_SQL),
     "moving_averages": (jobs.moving_averages, reference_sql.MOVING_AVERAGES_SQL),
     "volume_ratio": (jobs.volume_ratio, reference_sql.VOLUME_RATIO_SQL),
