@@ -53,6 +53,14 @@ def trading_dates(returns: DataFrame) -> DataFrame:
     return dates.select("trade_date", first.alias("first_date"), last.alias("last_date"))
 
 
+def is_trading_day(returns: DataFrame, date: dt.date | str) -> DataFrame:
+    """One row: trade_date = ``date`` and whether any ticker has a row on it."""
+    day = F.lit(date).cast("date")
+    return returns.agg(F.count_if(F.col("trade_date") == day).alias("_rows")).select(
+        day.alias("trade_date"), (F.col("_rows") > 0).alias("is_trading_day")
+    )
+
+
 def list_tickers(returns: DataFrame) -> DataFrame:
     """Every ticker with a return row, the benchmark included."""
     return returns.select("ticker").distinct()

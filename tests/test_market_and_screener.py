@@ -186,3 +186,9 @@ def test_csv_export_round_trip_and_empty_screen(spark, scratch):
     empty = export_screen_csv(spark, sc.sweep_preset(f.where("ticker = 'HOT'"), benchmark="INDEX"), D, f"{scratch}/e")
     with open(empty) as fh:
         assert fh.read().strip().split(",") == FEATURE_COLUMNS
+
+
+def test_trading_day_check(spark):
+    r = returns_frame(spark, DAY)
+    assert mk.is_trading_day(r, D).first()["is_trading_day"] is True
+    assert mk.is_trading_day(r, "2024-03-02").first()["is_trading_day"] is False
