@@ -6,7 +6,7 @@ upserted into the landed-bars table: per (ticker, trade_date) the response fetch
 going to the larger request id. That rule is associative, so the table ends the same whatever the
 micro-batch boundaries, restarts or replays.
 
-Batch rejection applies to a whole requested day and can only be judged on the day's final set of
+Batch rejection applies to a whole requested day and can only be decided on the day's final set of
 bars (a late response with a missing close rejects a day accepted before), so the raw rows are the
 accepted days of the landed-bars table, evaluated when read.
 """
