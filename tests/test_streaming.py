@@ -83,5 +83,9 @@ def test_response_stream_equals_backfill(spark, scratch):
     got = response_ingest.ingest_until_caught_up(spark, landing, sheet, instruments, target, ckpt, max_files_per_trigger=1)
     want = ig.ingest_bars(sheet, instruments, responses.unionByName(more))
     assert same(got, want)
+    # A landing file delivered again changes nothing.
+    responses.coalesce(1).write.parquet(f"{landing}/part=2")
+    again = response_ingest.ingest_until_caught_up(spark, landing, sheet, instruments, target, ckpt, max_files_per_trigger=1)
+    assert same(again, want)
     aaa = {(r["trade_date"], r["close"]) for r in got.where("ticker = 'AAA'").collect()}
     assert aaa == {(dt.date(2024, 5, 2), Decimal("10.5000")), (d2, Decimal("12.5000"))}
