@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm import captures, decontamination, mixing, personal_data, quality, secrets, simhash
+from eodlake.llm import captures, decontamination, mixing, personal_data, quality, secrets, simhash, substrings
 from eodlake.session import run_dir
 
 
@@ -63,3 +63,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.read_captures(pages, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def remove_recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that recur, and the digest of the rest."""
+    found = substrings.remove_recurring(_documents(spark, data_dir), texts=False)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")

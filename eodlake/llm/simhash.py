@@ -54,14 +54,7 @@ def index_positions() -> list[tuple[int, int, int]]:
 
 def fingerprints(words: Words, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     """The fingerprint of every text of a chunk, as uint64."""
-    # Words with one space between them, so a shingle is a slice.
-    follows = np.zeros(len(words.data), bool)
-    follows[words.end[words.end < len(words.data)]] = True
-    kept = words.ink | (follows & ~words.ink)
-    place = totals(kept)
-    data = np.where(words.ink, words.data, 32).astype(np.uint8)[kept].tobytes()
-    start, end = place[words.start], place[words.end]
-
+    data, start, end = words.joined()
     counts = words.counts
     shingles = np.where(counts > 0, np.maximum(counts - shingle + 1, 1), 0)
     firsts = totals(shingles)

@@ -88,6 +88,14 @@ class Words:
         """The text number of every word."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def joined(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The texts with one space after each word, and where each word starts and ends in them."""
+        follows = np.zeros(len(self.data), bool)
+        follows[self.end[self.end < len(self.data)]] = True
+        kept = self.ink | follows
+        place = totals(kept)
+        return np.where(self.ink, self.data, 32).astype(np.uint8)[kept].tobytes(), place[self.start], place[self.end]
+
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of byte spans."""
         up, down = powers(_BYTE_BASE, len(self.data) + 1)
