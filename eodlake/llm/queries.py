@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm import captures, decontamination, mixing, personal_data, quality, secrets, simhash, substrings
+from eodlake.llm import captures, decontamination, languages, mixing, personal_data, quality, secret_scan, simhash, substrings
 from eodlake.session import run_dir
 
 
@@ -13,6 +13,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document by its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line-first cleaner for every document."""
     return quality.judge_documents(_documents(spark, data_dir)).drop("clean_text")
@@ -31,14 +36,14 @@ def mix_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, scanned once per distinct content."""
-    scanned = secrets.scan_versions(_documents(spark, data_dir), run_dir(spark, "secret-ledger"))
-    base = [r.kind for r in secrets.RULES[:3]]
+    scanned = secret_scan.scan_versions(_documents(spark, data_dir), run_dir(spark, "secret-ledger"))
+    base = [r.kind for r in secret_scan.RULES[:3]]
     certain = F.filter("found", lambda s: s["kind"].isin(base))
     return scanned.select(
         "doc_id",
-        *[secrets.count_kind(F.col("found"), k).alias(f"n_{k}") for k in base],
-        F.sha2(secrets.join_spans(certain), 256).alias("base_sha256"),
-        secrets.join_spans(F.col("found")).alias("spans"),
+        *[secret_scan.count_kind(F.col("found"), k).alias(f"n_{k}") for k in base],
+        F.sha2(secret_scan.join_spans(certain), 256).alias("base_sha256"),
+        secret_scan.join_spans(F.col("found")).alias("spans"),
     )
 
 
@@ -69,3 +74,9 @@ def remove_recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in passages that recur, and the digest of the rest."""
     found = substrings.remove_recurring(_documents(spark, data_dir), texts=False)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _fold(3) == 1)
+    return languages.identify_languages(docs, docs.where("not held_out"), carry=("doc_id", "held_out"))
