@@ -95,7 +95,8 @@ def mixture_plan(docs: DataFrame, text: str = "text", carry: Sequence[str] = ("d
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mixture takes it, with its copy number.
 
-    Repeated rows (same id and text) are all taken as often as the luckiest of them.
+    Repeated rows (same id and text) are all taken as often as the luckiest of them. A column of ``docs`` named
+    ``copy`` is replaced.
     """
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     plan = (
@@ -107,5 +108,5 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     return (
         keyed.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text_key").eqNullSafe(F.col("_key")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns, "copy")
+        .select(*[c for c in docs.columns if c != "copy"], "copy")
     )

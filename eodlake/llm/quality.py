@@ -151,8 +151,10 @@ def judge_documents(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines, in the columns of ``docs``."""
-    carried = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    kept = judge_documents(docs, carry=carried).where("kept").withColumnRenamed("clean_text", "text")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    # The row travels as one column, so its names cannot clash with the measures.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
+    kept = judge_documents(whole, carry=("_row",)).where("kept")
+    changed = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text")}
+    return kept.select(
+        *[(changed[f.name].cast(f.dataType) if f.name in changed else F.col("_row")[f.name]).alias(f.name) for f in docs.schema]
+    )

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm import captures, decontamination, languages, mixing, personal_data, quality, secret_scan, simhash, substrings
+from eodlake.llm import (
+    captures,
+    decontamination,
+    language_model,
+    languages,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+    substrings,
+)
 from eodlake.session import run_dir
 
 
@@ -80,3 +91,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs = _documents(spark, data_dir).withColumn("held_out", _fold(3) == 1)
     return languages.identify_languages(docs, docs.where("not held_out"), carry=("doc_id", "held_out"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from four fifths of them."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _fold(5) == 1)
+    return language_model.score_documents(docs, docs.where("not held_out"), carry=("doc_id", "held_out"))

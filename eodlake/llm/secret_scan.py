@@ -18,6 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eodlake.functions.joins import broadcast_if_bounded
+
+# Contents with findings, 64 characters each, that are sent to every task at most; beyond it the join shuffles.
+FINDINGS_MAX = 500_000
+
 
 class Rule(NamedTuple):
     """A pattern; a match counts if the given group has at least ``least`` characters."""
@@ -149,3 +154,10 @@ def scan_versions(
     return keyed.join(found, F.col("_key") == F.col("_content"), "left").select(
         *carry, F.coalesce("found", nothing).alias("found")
     )
+
+
+def keep_without_secrets(docs: DataFrame, ledger_path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents in whose text no rule finds a secret."""
+    scan_new_contents(docs, ledger_path, rules=rules)
+    found = findings(docs.sparkSession, ledger_path, rules).select(F.col("content").alias("_content"))
+    return docs.join(broadcast_if_bounded(found, FINDINGS_MAX), content_key(F.col("text")) == F.col("_content"), "left_anti")
