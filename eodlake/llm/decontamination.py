@@ -145,12 +145,12 @@ def _match_rows(block: Broadcast):
             found = []
             for at, words in chunks(batch.column("_text"), lower=True):
                 found += [(at + text, items.ids[item], *rest) for text, item, *rest in find_items(words, items)]
-            rows = batch.take(pa.array([f[0] for f in found], pa.int64()))
-            keep = [i for i, name in enumerate(batch.schema.names) if name != "_text"]
+            keep = [name for name in batch.schema.names if name != "_text"]
+            rows = batch.select(keep).take(pa.array([f[0] for f in found], pa.int64()))
             columns = [pa.array([f[n] for f in found], kind) for n, kind in zip(range(1, 5), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(i) for i in keep] + columns,
-                [batch.schema.names[i] for i in keep] + ["item_id", "distance", "start_word", "end_word"],
+                rows.columns + columns,
+                keep + ["item_id", "distance", "start_word", "end_word"],
             )
 
     return run

@@ -264,7 +264,16 @@ def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.ndarray]:
     """The head of the vocabulary, and the share of each class in the training tokens."""
-    head = counted.orderBy((F.col("word") == int(END)).desc(), F.desc("n"), "word").limit(head_words).toPandas()
+    # Words by steps of their count, eight to a doubling; the head takes whole steps from the top.
+    step = F.floor(F.log2(F.col("n")) * 8)
+    cut, held = np.inf, 0
+    for row in sorted(counted.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        held += row["count"]
+        if held > head_words:
+            break
+        cut = row["step"]
+    head = counted.where((step >= F.lit(float(cut))) | (F.col("word") == int(END))).toPandas()
+    head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     classes = head["class"].to_numpy(np.int64).copy()
     is_end = head["word"].to_numpy(np.int64) == int(END)
     frequent = np.flatnonzero(~is_end)[: OWN_CLASSES - 1]

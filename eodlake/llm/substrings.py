@@ -72,7 +72,7 @@ def _path_rows(window: int, anchor: int, batches: Iterator[pa.RecordBatch]) -> I
         for at, words in chunks(batch.column("_text")):
             first, size, hashes = paths(words, window, anchor)
             text = np.searchsorted(words.first, first, "right") - 1
-            rows = batch.take(pa.array(at + text))
+            rows = batch.select(["doc_id", "text_key"]).take(pa.array(at + text))
             data, start, end = words.joined()
             spans = zip(start[first].tolist(), end[first + size + window - 2].tolist())
             content = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in spans), np.uint64, len(first))
@@ -176,7 +176,8 @@ def _same_text(a: str, b: str) -> Column:
 def path_marks(keyed: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """(doc_id, text_key, marks): the paths of each text that recur whole, and those whose edges must be compared."""
     found = materialize(keyed.mapInArrow(partial(_path_rows, window, anchor), _PATHS), "word-paths")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("anchor")
+    # The sides of the joins are written first, so that a join can split a passage that very many texts share.
+    shared = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("anchor"), "shared-anchors")
     meeting = materialize(found.join(shared, "anchor", "left_semi"), "meeting-paths")
     contents = materialize(
         meeting.groupBy("anchor", "content").agg(
@@ -186,6 +187,7 @@ def path_marks(keyed: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
     )
     whole = meeting.join(contents.where("uses > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     parting = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("ways")).where("ways > 1").select("anchor")
+    parting = materialize(parting, "parting-anchors")
     compared = contents.join(parting, "anchor", "left_semi").select("one.*", F.lit(True).alias("compare"))
     marks = whole.select("doc_id", "text_key", "first", "size", F.lit(False).alias("compare")).unionByName(compared)
     return marks.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "size", "compare")).alias("marks"))
@@ -209,6 +211,7 @@ def remove_recurring(
     )
     edges = settled.where(F.size("edges") > 0).select("doc_id", "text_key", F.inline("edges"))
     recurring = edges.groupBy("edge").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("edge")
+    recurring = materialize(recurring, "recurring-edges")
     single = edges.join(recurring, "edge", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("recurring"))
     # Compared edges that do not recur leave the first result as it is.
     open_texts = settled.alias("t").join(single.alias("e"), _same_text("t", "e"), "left")

@@ -24,21 +24,20 @@ _LOWER[65:91] += 32
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of base modulo 2**64."""
 
-def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of base and of its inverse, modulo 2**64."""
-    known = _powers.get(base)
-    if known is None or len(known[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        steps = []
-        for factor in (base, pow(base, -1, 1 << 64)):
-            row = np.full(size, factor, np.uint64)
-            row[0] = 1
-            steps.append(np.multiply.accumulate(row))
-        known = _powers[base] = (steps[0], steps[1])
-    return known
+    def row(factor: int, size: int) -> np.ndarray:
+        steps = np.full(size, factor, np.uint64)
+        steps[0] = 1
+        return np.multiply.accumulate(steps)
+
+    return np.multiply.outer(row(pow(base, 1024, 1 << 64), n // 1024 + 1), row(base, 1024)).ravel()[:n]
+
+
+def inverse_powers(base: int, n: int) -> np.ndarray:
+    return powers(pow(base, -1, 1 << 64), n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,10 +97,10 @@ class Words:
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of byte spans."""
-        up, down = powers(_BYTE_BASE, len(self.data) + 1)
         if self._total is None:
-            self._total = totals((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)])
-        return mix((self._total[end] - self._total[start]) * down[start])
+            self._total = totals((self.data.astype(np.uint64) + np.uint64(1)) * powers(_BYTE_BASE, len(self.data)))
+            self._down = inverse_powers(_BYTE_BASE, len(self.data) + 1)
+        return mix((self._total[end] - self._total[start]) * self._down[start])
 
     @property
     def hash(self) -> np.ndarray:
@@ -112,16 +111,15 @@ class Words:
     @staticmethod
     def gram_hash(hashes: np.ndarray) -> np.ndarray:
         """The hash that ``grams`` gives to each row of word hashes."""
-        return mix((hashes * powers(_WORD_BASE, hashes.shape[1])[0][: hashes.shape[1]]).sum(axis=1, dtype=np.uint64))
+        return mix((hashes * powers(_WORD_BASE, hashes.shape[1])).sum(axis=1, dtype=np.uint64))
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First-word positions and hashes of every run of n words inside one text."""
         at = np.arange(max(0, len(self.start) - n + 1))
         last = np.repeat(self.first[1:], self.counts)
         at = at[at + n <= last[: len(at)]]
-        up, down = powers(_WORD_BASE, len(self.start) + 1)
-        total = totals(self.hash * up[: len(self.hash)])
-        return at, mix((total[at + n] - total[at]) * down[at])
+        total = totals(self.hash * powers(_WORD_BASE, len(self.hash)))
+        return at, mix((total[at + n] - total[at]) * inverse_powers(_WORD_BASE, len(self.hash) + 1)[at])
 
 
 def chunks(texts: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[tuple[int, Words]]:
