@@ -181,29 +181,28 @@ def missing_symbols(
 ) -> DataFrame:
     """Per requested date, the universe symbols that gave no bar, and why.
 
-    'unknown_instrument' when the symbol resolves to no token, else 'no_data'. The universe is a
-    hand-kept symbol sheet, so its distinct symbols are held as one sorted array; each date's
-    missing symbols are that array minus the symbols fetched on the date.
+    'unknown_instrument' when the symbol resolves to no token, else 'no_data'. Each symbol's missing
+    dates are the list of requested dates, which the calendar bounds, minus those it was fetched on.
     """
     symbols = universe_symbols(sheet)
     resolved = resolve_instruments(symbols, instruments, exchange)
-    universe = symbols.agg(F.sort_array(F.collect_set("symbol"))).scalar()
+    dates = responses.agg(F.collect_set("requested_date")).scalar()
     fetched = (
         latest_response(responses.join(resolved.select("instrument_token"), "instrument_token", "left_semi"))
         .join(resolved, "instrument_token")
-        .groupBy(F.col("requested_date").alias("trade_date"))
-        .agg(F.collect_set("symbol").alias("fetched"))
-    )
-    dates = responses.select(F.col("requested_date").alias("trade_date")).distinct()
-    missing = dates.join(fetched, "trade_date", "left").select(
-        "trade_date",
-        F.explode(F.array_except(universe, F.coalesce(F.col("fetched"), F.array().cast("array<string>")))).alias("symbol"),
+        .groupBy("symbol")
+        .agg(F.collect_set("requested_date").alias("fetched"))
     )
-    reasons = symbols.join(resolved, "symbol", "left").select(
-        "symbol",
-        F.when(F.col("instrument_token").isNull(), F.lit("unknown_instrument")).otherwise(F.lit("no_data")).alias("reason"),
+    reason = F.when(F.col("instrument_token").isNull(), F.lit("unknown_instrument")).otherwise(F.lit("no_data"))
+    return (
+        symbols.join(resolved, "symbol", "left")
+        .join(fetched, "symbol", "left")
+        .select(
+            F.explode(F.array_except(dates, F.coalesce("fetched", F.array().cast("array<date>")))).alias("trade_date"),
+            "symbol",
+            reason.alias("reason"),
+        )
     )
-    return missing.join(reasons, "symbol").select("trade_date", "symbol", "reason")
 
 
 def ingest_report(

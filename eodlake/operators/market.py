@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 from eodlake.functions.numeric import half_even, hundred
 from eodlake.operators.ranking import rank_within, top_k_within
 from eodlake.schema import PERCENT2, RETURN
+from eodlake.session import materialize
 
 TOP_MOVERS = 10
 # Colour scale of the return heatmap saturates at plus or minus this many percent.
@@ -47,9 +48,9 @@ def latest_trade_date(returns: DataFrame) -> DataFrame:
 
 def trading_dates(returns: DataFrame) -> DataFrame:
     """Every date with data, with the overall first and last date on each row."""
-    dates = returns.select("trade_date").distinct()
-    first = returns.agg(F.min("trade_date")).scalar()
-    last = returns.agg(F.max("trade_date")).scalar()
+    dates = materialize(returns.select("trade_date").distinct(), "trading-dates")
+    first = dates.agg(F.min("trade_date")).scalar()
+    last = dates.agg(F.max("trade_date")).scalar()
     return dates.select("trade_date", first.alias("first_date"), last.alias("last_date"))
 
 

@@ -19,6 +19,7 @@ from eodlake.functions.joins import broadcast_if_bounded_by
 from eodlake.operators.market import as_of
 from eodlake.operators.ranking import rank_within
 from eodlake.schema import BENCHMARK_TICKER, FEATURE_COLUMNS, LEVEL
+from eodlake.session import materialize
 
 # Smallest upper end of the volume-ratio slider.
 VOL_RATIO_FLOOR = 5
@@ -161,6 +162,18 @@ def screen_summary(features: DataFrame, benchmark: str = BENCHMARK_TICKER) -> Da
     )
 
 
+SCREENED_COLUMNS = [
+    "ticker",
+    "trade_date",
+    "daily_return_pct",
+    "vol_20d",
+    "rsi_14d",
+    "vol_ratio",
+    "pct_of_52w_high",
+    "relative_strength_20d",
+]
+
+
 def saved_screen_results(features: DataFrame, screens: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """Run every saved screen against its date's snapshot and rank the matching stocks.
 
@@ -169,6 +182,8 @@ def saved_screen_results(features: DataFrame, screens: DataFrame, benchmark: str
     Screens and per-date extremes are small and broadcast after a size check; the snapshot rows
     are joined to the screens of their date and filtered, then ranked within each screen.
     """
+    # The latest date, the extremes and the candidate rows all read one written copy.
+    features = materialize(features.select(*SCREENED_COLUMNS), "screened-features")
     latest = as_of(features, None)
     wanted = screens.select(
         "screen_id",

@@ -29,14 +29,19 @@ def ingest_day(
     date: dt.date | str | None = None,
     benchmark_token: int = BENCHMARK_TOKEN,
     benchmark: str = BENCHMARK_TICKER,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Resolve, extract, conform and upsert one day's bars; returns that day's bars as stored.
 
-    The date defaults to the latest requested date. A rejected or empty day writes nothing.
+    The date defaults to the latest requested date. A rejected or empty day writes no bars.
+    The day's counts (requested, fetched, failed, benchmark) are appended to the table at ``report_path``.
     """
     day = responses.agg(F.max("requested_date")).first()[0] if date is None else dt.date.fromisoformat(str(date))
     bars = ig.ingest_day(sheet, instruments, responses, day, benchmark_token, benchmark)
     RawTable(spark, raw_path).merge(stamped(bars))
+    if report_path:
+        counts = ig.ingest_report(sheet, instruments, responses.where(F.col("requested_date") == F.lit(day)), benchmark_token)
+        counts.write.mode("append").parquet(report_path)
     stored = RawTable(spark, raw_path).read()
     return stored.where(F.col("trade_date") == F.lit(day)).select(ig.BAR_COLUMNS)
 

@@ -3,7 +3,8 @@
 Every job starts from the landed tables and derives what it needs with Spark, so its work grows
 with the data: price jobs fold ``bar_feed`` into the raw table, clean it and compute indicators;
 ingest jobs start from the symbol sheet, the instrument list and the landed vendor responses.
-Each returns a lazy DataFrame; nothing is collected.
+Each returns a DataFrame; jobs that store tables, and those that read one intermediate several times,
+write under the shared work folder before they return.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from eodlake.sources.landed import (
     read_instruments,
     read_saved_screens,
     read_universe_sheet,
+    stream_path,
 )
+from eodlake.sources.raw_store import RawTable
 
 
 # ------------------------------------------------------------------------------------ price layers
@@ -40,6 +43,15 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.fold_feed(read_bar_feed(spark, data_dir))
 
 
+def load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed deliveries upserted into a fresh raw table, with the rejected batches in quarantine beside it."""
+    target = run_dir(spark, "raw-load")
+    rejected_batches(spark, data_dir).write.parquet(f"{target}/quarantine")
+    table = RawTable(spark, f"{target}/raw")
+    table.merge(raw_bars(spark, data_dir))
+    return table.read()
+
+
 def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that make a landed batch fail conformance, with the reason."""
     return fd.rejected_rows(read_bar_feed(spark, data_dir))
@@ -204,7 +216,8 @@ def check_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.quality_gate(checked_layers(spark, data_dir))
+    """The checks of a nightly run, which publishes its layers only if all of them pass."""
+    return refresh.run_night(spark, read_bar_feed(spark, data_dir), run_dir(spark, "gated-night"))[0]
 
 
 # ------------------------------------------------------------------------------ stored layers
@@ -273,8 +286,11 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eod_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landed day ingested into a fresh raw table."""
-    return ingest_runs.ingest_day(spark, *_ingest_inputs(spark, data_dir), f"{run_dir(spark, 'ingest-day')}/raw")
+    """The latest landed day ingested into a fresh raw table, with the run's counts beside it."""
+    target = run_dir(spark, "ingest-day")
+    return ingest_runs.ingest_day(
+        spark, *_ingest_inputs(spark, data_dir), f"{target}/raw", report_path=f"{target}/report"
+    )
 
 
 def eod_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +306,7 @@ def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed consumed as a stream into fresh raw and feature tables; the features."""
     target = run_dir(spark, "stream-refresh")
     return feed_refresh.refresh_until_caught_up(
-        spark, data_dir, target, f"{target}/_checkpoint", file_glob="bar_feed.parquet"
+        spark, stream_path(data_dir, "bar_feed"), target, f"{target}/_checkpoint"
     )
 
 
@@ -299,7 +315,7 @@ def streaming_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_dir(spark, "stream-ingest")
     sheet, instruments, _ = _ingest_inputs(spark, data_dir)
     return response_ingest.ingest_until_caught_up(
-        spark, data_dir, sheet, instruments, target, f"{target}/_checkpoint", file_glob="candle_responses.parquet"
+        spark, stream_path(data_dir, "candle_responses"), sheet, instruments, target, f"{target}/_checkpoint"
     )
 
 

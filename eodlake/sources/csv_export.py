@@ -19,6 +19,10 @@ EXPORT_SCHEMA = StructType(
 )
 
 
+# Tickers keep white space at their edges, and quotes are doubled, as spreadsheets expect.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_screen_csv(spark: SparkSession, screened: DataFrame, as_of: dt.date, out_dir: str) -> str:
     """Write ``screened`` (a ranked screen) as ``<out_dir>/screener_<as_of>.csv``.
 
@@ -27,11 +31,11 @@ def export_screen_csv(spark: SparkSession, screened: DataFrame, as_of: dt.date,
     single file, so the (one date, filtered) result is written by one task; an empty screen writes
     the header only. Returns the file path.
     """
-    rounded = screened.orderBy("rank").select(
+    rounded = screened.repartition(1).sortWithinPartitions("rank").select(
         "ticker", "trade_date", *[F.bround(F.col(c), 2).cast(TWO_PLACES).alias(c) for c in FEATURE_COLUMNS[2:]]
     )
     tmp = f"{out_dir}/_screener_{uuid.uuid4().hex[:12]}"
-    rounded.coalesce(1).write.option("header", True).csv(tmp)
+    rounded.write.options(header=True, **EXACT_TEXT).csv(tmp)
     fs, folder = _fs(spark, tmp)
     part = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
     final = f"{out_dir}/screener_{as_of.isoformat()}.csv"
@@ -48,4 +52,4 @@ def export_screen_csv(spark: SparkSession, screened: DataFrame, as_of: dt.date,
 
 
 def read_screen_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(EXPORT_SCHEMA).options(header=True, **EXACT_TEXT).csv(path)

@@ -26,6 +26,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern for table ``name`` that a file stream reads whole, be it one file or a folder of files.
+
+    A stream cannot start from the plain path of a single file.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

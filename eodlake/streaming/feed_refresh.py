@@ -2,14 +2,13 @@
 
 The landing folder is a file stream source; each micro-batch (any number of whole landing batches)
 is conformed and folded exactly like the batch fold - faulty landing batches are quarantined whole -
-then upserted into the raw table. The keys the upsert inserted or replaced drive a restatement of
-the feature table: only the affected tickers are recomputed, plus the relative-strength columns of
+then upserted into the raw table. The keys of the batch drive a restatement of the feature table: only the affected tickers are recomputed, plus the relative-strength columns of
 all tickers on dates where the benchmark's 20-bar return moved.
 
 State lives in the raw and feature tables, not in streaming state or time windows, so there is no
 watermark and a correction of any age is applied. Progress is checkpointed; a micro-batch that is
-replayed after a failure merges rows already stored, reports no change and writes nothing, so
-replays and restarts cannot double count.
+replayed after a failure merges rows already stored, brings the features up to date if the failure came
+between the two, and writes its quarantine over the same folder, so replays and restarts cannot double count.
 """
 
 from __future__ import annotations
@@ -18,24 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.operators import feed as fd
-from eodlake.plans.refresh import restate
-from eodlake.sources.feature_store import apply_changes, read_features
+from eodlake.plans.refresh import new_table_buckets, restate
+from eodlake.sources.feature_store import apply_changes, read_features, stored_buckets
 from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
 from eodlake.session import materialize
 from eodlake.sources.raw_store import RawTable
 
 
-def apply_feed_batch(spark: SparkSession, batch: DataFrame, target: str, benchmark: str = BENCHMARK_TICKER) -> None:
-    """Fold one micro-batch of deliveries into ``<target>/raw/prices`` and restate the features."""
-    fd.rejected_rows(batch).write.mode("append").parquet(f"{target}/quarantine")
+def apply_feed_batch(
+    spark: SparkSession, batch: DataFrame, target: str, benchmark: str = BENCHMARK_TICKER, batch_number: int = 0
+) -> None:
+    """Fold one micro-batch of deliveries into ``<target>/raw/prices`` and restate the features.
+
+    The features are restated from the keys of the batch, not from what the merge changed: after a stop
+    between the two writes the replay finds raw up to date but the features not.
+    """
+    fd.rejected_rows(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_number}")
     raw = RawTable(spark, f"{target}/raw/prices")
-    report = raw.merge(fd.fold_feed(batch))
-    if report.isEmpty():
+    folded = materialize(fd.fold_feed(batch), "folded-batch")
+    if folded.isEmpty():
         return
+    raw.merge(folded)
     features_path = f"{target}/features"
     old = read_features(spark, features_path, with_partitions=True)
-    changes = materialize(restate(spark, raw.read(), old, report.select(*PRICE_KEY), benchmark), "restated")
-    apply_changes(spark, features_path, changes)
+    buckets = stored_buckets(spark, features_path)
+    changes = materialize(restate(spark, raw.read(), old, folded.select(*PRICE_KEY), benchmark, buckets), "restated")
+    apply_changes(spark, features_path, changes, new_table_buckets(raw.read()))
 
 
 def start_feed_refresh(
@@ -60,7 +67,7 @@ def start_feed_refresh(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.parquet(landing_dir)
-        .writeStream.foreachBatch(lambda df, _: apply_feed_batch(spark, df, target, benchmark))
+        .writeStream.foreachBatch(lambda df, number: apply_feed_batch(spark, df, target, benchmark, number))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
