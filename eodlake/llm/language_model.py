@@ -311,11 +311,18 @@ def _add_rare_words(scored: DataFrame, counted: DataFrame, train_tokens: int, tr
     )
 
 
-def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_id",), head_words: int = HEAD_WORDS) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    training: DataFrame,
+    text: str = "text",
+    carry: tuple[str, ...] = ("doc_id",),
+    head_words: int = HEAD_WORDS,
+    share: float = SHARE,
+) -> DataFrame:
     """The carried columns with n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability by word counts alone, ``score`` that of the model; both learn from
-    the texts of ``training``.
+    the texts of ``training``, of which the network sees about ``share`` in each round.
     """
     spark = docs.sparkSession
     training = training.select("text")
@@ -327,7 +334,7 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", ca
     weights = start_weights(share)
     for turn in range(ROUNDS):
         chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(turn)), 11) / F.lit(float(1 << 53))
-        replicas = training.where(chance < SHARE).mapInArrow(
+        replicas = training.where(chance < share).mapInArrow(
             partial(_train_rows, known, spark.sparkContext.broadcast(weights)), "at long, sum double, seen double"
         )
         mean = replicas.groupBy("at").agg((F.sum("sum") / F.sum("seen")).alias("weight")).orderBy("at").toPandas()["weight"].to_numpy(np.float32)
