@@ -329,9 +329,9 @@ def score_documents(
     counted = training.mapInArrow(_count_rows, "word long, class long, n long").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
     counted = materialize(counted, "word-counts")
     size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("word").alias("v")).first()
-    vocabulary, share = _vocabulary(counted, head_words)
+    vocabulary, class_share = _vocabulary(counted, head_words)
     known = spark.sparkContext.broadcast(tuple(vocabulary))
-    weights = start_weights(share)
+    weights = start_weights(class_share)
     for turn in range(ROUNDS):
         chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(turn)), 11) / F.lit(float(1 << 53))
         replicas = training.where(chance < share).mapInArrow(
