@@ -99,13 +99,15 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
                 spans.append(("card", *m.span()))
         if "+" in text:
             spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-        taken = [(a, b) for _, a, b in spans]
+        taken = bytearray(len(text))
+        for _, a, b in spans:
+            taken[a:b] = b"x" * (b - a)
         for kind, pattern in (("iban", _IBAN), ("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
             for m in pattern.finditer(text):
                 a, b = m.span()
-                if _accepted(kind, text, a, b) and not any(a < y and x < b for x, y in taken):
+                if not any(taken[a:b]) and _accepted(kind, text, a, b):
                     spans.append((kind, a, b))
-                    taken.append((a, b))
+                    taken[a:b] = b"x" * (b - a)
     return spans
 
 
