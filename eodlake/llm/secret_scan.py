@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.joins import broadcast_if_bounded
+from eodlake.session import materialize
 
 # Contents with findings, 64 characters each, that are sent to every task at most; beyond it the join shuffles.
 FINDINGS_MAX = 500_000
@@ -148,7 +149,8 @@ def scan_versions(
 ) -> DataFrame:
     """The carried columns of every version with the secrets found in its content (an empty list if none)."""
     scan_new_contents(versions, ledger_path, text, rules)
-    found = findings(versions.sparkSession, ledger_path, rules).withColumnRenamed("content", "_content")
+    # Written first, so that the join reads plain rows and can split a content with very many versions.
+    found = materialize(findings(versions.sparkSession, ledger_path, rules), "findings").withColumnRenamed("content", "_content")
     keyed = versions.select(*carry, content_key(F.col(text)).alias("_key"))
     nothing = F.array().cast("array<struct<start: bigint, order: int, kind: string, end: bigint>>")
     return keyed.join(found, F.col("_key") == F.col("_content"), "left").select(
