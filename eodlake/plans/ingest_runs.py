@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eodlake.files import path_exists
 from eodlake.operators import ingest as ig
 from eodlake.schema import BENCHMARK_TICKER, BENCHMARK_TOKEN
-from eodlake.sources.raw_store import RawTable, path_exists
+from eodlake.sources.raw_store import RawTable
 
 # Dates committed per backfill step; a restart resumes after the last committed step.
 BACKFILL_STEP_DAYS = 64

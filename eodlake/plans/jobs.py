@@ -18,6 +18,7 @@ from eodlake.operators import features as ft
 from eodlake.operators import indicators as ind
 from eodlake.operators import market as mk
 from eodlake.operators import quality as qa
+from eodlake.operators import reconcile
 from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
 from eodlake.plans import ingest_runs, refresh
@@ -285,6 +286,13 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.ingest_report(*_ingest_inputs(spark, data_dir))
 
 
+def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that the stored table and the vendor's responses do not agree on."""
+    sheet, instruments, responses = _ingest_inputs(spark, data_dir)
+    stored = reconcile.in_vendor_scope(raw_bars(spark, data_dir), sheet, responses)
+    return reconcile.differing_bars(ig.day_bars(sheet, instruments, responses), stored)
+
+
 def eod_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest landed day ingested into a fresh raw table, with the run's counts beside it."""
     target = run_dir(spark, "ingest-day")

@@ -5,10 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from eodlake.files import remove_own_folder
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folders to delete once the work that reads them is stored; None where their owner keeps them.
+_passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "eodlake", shuffle_partitions: int | None = None) -> SparkSession:
@@ -55,6 +62,22 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Delete on leaving whatever ``materialize`` wrote inside.
+
+    For work that ends with its result stored, such as an upsert or a micro-batch; also a decorator.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    outer = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for spark, path in written:
+            remove_own_folder(spark, path)
+
+
 def materialize(df, label: str = "materialized"):
     """Write ``df`` as Parquet under the shared work folder and return a DataFrame reading it.
 
@@ -63,5 +86,7 @@ def materialize(df, label: str = "materialized"):
     recomputing from the landed tables.
     """
     path = run_dir(df.sparkSession, label)
+    if (written := _passing.get()) is not None:
+        written.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
+from eodlake.files import locate, remove_own_folder
 from eodlake.schema import FEATURE_COLUMNS
-from eodlake.sources.raw_store import _fs, remove_own_folder
 
 TWO_PLACES = DecimalType(18, 2)
 EXPORT_SCHEMA = StructType(
@@ -36,10 +36,10 @@ def export_screen_csv(spark: SparkSession, screened: DataFrame, as_of: dt.date,
     )
     tmp = f"{out_dir}/_screener_{uuid.uuid4().hex[:12]}"
     rounded.write.options(header=True, **EXACT_TEXT).csv(tmp)
-    fs, folder = _fs(spark, tmp)
+    fs, folder = locate(spark, tmp)
     part = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
     final = f"{out_dir}/screener_{as_of.isoformat()}.csv"
-    _, final_path = _fs(spark, final)
+    _, final_path = locate(spark, final)
     fs.delete(final_path, False)
     if part:
         fs.rename(part[0], final_path)

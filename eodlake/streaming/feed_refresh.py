@@ -20,10 +20,11 @@ from eodlake.operators import feed as fd
 from eodlake.plans.refresh import new_table_buckets, restate
 from eodlake.sources.feature_store import apply_changes, read_features, stored_buckets
 from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
-from eodlake.session import materialize
+from eodlake.session import discarding_intermediates, materialize
 from eodlake.sources.raw_store import RawTable
 
 
+@discarding_intermediates()
 def apply_feed_batch(
     spark: SparkSession, batch: DataFrame, target: str, benchmark: str = BENCHMARK_TICKER, batch_number: int = 0
 ) -> None:

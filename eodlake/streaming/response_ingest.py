@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eodlake.files import path_exists, remove_own_folder
 from eodlake.functions.joins import broadcast_if_bounded
 from eodlake.operators import ingest as ig
 from eodlake.schema import BENCHMARK_TICKER, BENCHMARK_TOKEN, PRICE_KEY, RESPONSE_SCHEMA
-from eodlake.sources.raw_store import path_exists, remove_own_folder, write_partitioned
-from eodlake.session import run_dir
+from eodlake.session import discarding_intermediates, run_dir
+from eodlake.sources.raw_store import write_partitioned
 
 LANDED_COLUMNS = [*ig.BAR_COLUMNS, "fetched_at", "request_id"]
 # Bound on the resolved token list shipped to every task.
@@ -58,6 +59,7 @@ def latest_candidates(rows: DataFrame) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def upsert_landed(spark: SparkSession, path: str, candidates: DataFrame) -> None:
     """Merge candidate bars into the landed-bars table, rewriting only the dates they touch."""
     stage = run_dir(spark, "landed-merge")
