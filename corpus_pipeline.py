@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.llm import decontamination, mixing, quality, secret_scan, simhash
-from eodlake.session import materialize, run_dir
+from eodlake.session import discarding_intermediates, run_dir
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,5 +51,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mixture of the documents under ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+        path = run_dir(spark, f"corpus-{name.replace(' ', '-')}")
+        with discarding_intermediates():
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
