@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.schema import BENCHMARK_TICKER, PRICE_KEY
@@ -52,15 +52,20 @@ def duplicate_keys(df: DataFrame, key: Sequence[str] = tuple(PRICE_KEY)) -> Data
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
+def impossible_values(benchmark: str = BENCHMARK_TICKER) -> Column:
+    """A stock bar with a non-positive price, negative volume or a high below the low."""
+    c = F.col
+    bad = (c("close") <= 0) | (c("open") <= 0) | (c("high") <= 0) | (c("low") <= 0) | (c("volume") < 0) | (c("high") < c("low"))
+    return (c("ticker") != F.lit(benchmark)) & bad
+
+
 def invalid_ohlcv(clean: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """Stock bars with a non-positive price, negative volume or a high below the low.
 
     A null value alone never triggers it, and open or close outside [low, high] is not checked.
     The benchmark is exempt.
     """
-    c = F.col
-    bad = (c("close") <= 0) | (c("open") <= 0) | (c("high") <= 0) | (c("low") <= 0) | (c("volume") < 0) | (c("high") < c("low"))
-    return clean.where((c("ticker") != F.lit(benchmark)) & bad)
+    return clean.where(impossible_values(benchmark))
 
 
 def quality_gate(layers: Mapping[str, DataFrame], benchmark: str = BENCHMARK_TICKER) -> DataFrame:

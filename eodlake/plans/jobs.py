@@ -18,7 +18,7 @@ from eodlake.operators import features as ft
 from eodlake.operators import indicators as ind
 from eodlake.operators import market as mk
 from eodlake.operators import quality as qa
-from eodlake.operators import reconcile
+from eodlake.operators import reconcile, run_log
 from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
 from eodlake.plans import ingest_runs, refresh
@@ -224,6 +224,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------ stored layers
 
 
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed batch with what it changed and how the checks stood after it, stored as a table."""
+    target = run_dir(spark, "run-log")
+    run_log.ingest_run_log(read_bar_feed(spark, data_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def raw_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw table as of the default cutoff, then the later deliveries merged in; the merge report."""
     return refresh.raw_upsert_increment(spark, read_bar_feed(spark, data_dir), f"{run_dir(spark, 'raw-increment')}/raw")
