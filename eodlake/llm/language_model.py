@@ -7,9 +7,8 @@ with half a count for words never seen.
 
 * Counts cover every training text. The most frequent words go to every task; the others, whose number grows with
   the corpus, are joined by word.
-* The network is trained in rounds. In each, every task trains a replica on its own draw of the training texts
-  (a share of SHARE per round, so the work grows with the corpus) by truncated backpropagation, and the replicas
-  are averaged.
+* The network is trained on every training text. The texts are split into one part per round; in a round, every
+  task trains a replica on its own texts of the part by truncated backpropagation, and the replicas are averaged.
 * Texts are scored whole: they are laid end to end in parallel lanes that are worked through in windows, and the
   state is carried from window to window and cleared where a text begins.
 
@@ -39,7 +38,6 @@ CLASSES = OWN_CLASSES + ENDINGS
 HIDDEN = 32
 HEAD_WORDS = 1 << 18
 ROUNDS = 2
-SHARE = 1 / 16
 TRAIN_LANES, TRAIN_WINDOW = 32, 16
 LANES, WINDOW = 256, 64
 RATE = 0.01
@@ -317,12 +315,11 @@ def score_documents(
     text: str = "text",
     carry: tuple[str, ...] = ("doc_id",),
     head_words: int = HEAD_WORDS,
-    share: float = SHARE,
 ) -> DataFrame:
     """The carried columns with n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability by word counts alone, ``score`` that of the model; both learn from
-    the texts of ``training``, of which the network sees about ``share`` in each round.
+    all texts of ``training``.
     """
     spark = docs.sparkSession
     training = training.select("text")
@@ -333,8 +330,7 @@ def score_documents(
     known = spark.sparkContext.broadcast(tuple(vocabulary))
     weights = start_weights(class_share)
     for turn in range(ROUNDS):
-        chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(turn)), 11) / F.lit(float(1 << 53))
-        replicas = training.where(chance < share).mapInArrow(
+        replicas = training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).mapInArrow(
             partial(_train_rows, known, spark.sparkContext.broadcast(weights)), "at long, sum double, seen double"
         )
         mean = replicas.groupBy("at").agg((F.sum("sum") / F.sum("seen")).alias("weight")).orderBy("at").toPandas()["weight"].to_numpy(np.float32)
