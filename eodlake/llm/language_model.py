@@ -1,9 +1,10 @@
 """Scoring documents with a small gated recurrent language model.
 
-The output softmax is factored by class: P(word | before) = P(class | before) * P(word | class). The most frequent
-words and the end of a text are classes of their own; all other words are grouped by how they end. The network
-predicts the class from everything before it, P(word | class) comes from the word counts of all training texts,
-with half a count for words never seen.
+The output softmax is factored by class: P(word | before) = P(class | before) * P(word | class, before). The most
+frequent words and the end of a text are classes of their own; all other words are grouped by how they end. The
+network reads an embedding of each word and predicts both the class and the word within it from everything before.
+The LEARNED_WORDS most frequent words have a slot each in these tables. The rare words of a class share its last
+slot, whose probability is dealt out by the word counts of all training texts, with half a count for words never seen.
 
 * Counts cover every training text. The most frequent words go to every task; the others, whose number grows with
   the corpus, are joined by word.
@@ -24,6 +25,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,24 +39,45 @@ ENDINGS = 80
 CLASSES = OWN_CLASSES + ENDINGS
 HIDDEN = 32
 HEAD_WORDS = 1 << 18
+LEARNED_WORDS = 1 << 15
 ROUNDS = 2
 TRAIN_LANES, TRAIN_WINDOW = 32, 16
 LANES, WINDOW = 256, 64
 RATE = 0.01
+WORD_RATE = 0.1
 CHUNK = 1 << 21
+# Word probabilities held at once, and weights in a row of a trained replica.
+CELLS = 1 << 21
+BLOCK = 1 << 14
 
 # The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
-_SHAPES = {"word": (CLASSES, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "out": (HIDDEN, CLASSES), "bias": (1, CLASSES)}
+_SHAPES = {
+    "class": (CLASSES, 3 * HIDDEN),
+    "enter": (HIDDEN, 3 * HIDDEN),
+    "state": (HIDDEN, 3 * HIDDEN),
+    "out": (HIDDEN, CLASSES),
+    "bias": (1, CLASSES),
+}
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words with their counts and classes, sorted by hash, and the size of each class."""
+    """The most frequent words with their counts and slots, sorted by hash, and the slots of each class.
+
+    ``first[c]:first[c + 1]`` are the slots of class c, the last one for its rare words; ``rare_log`` is how often
+    those occur.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    class_log: np.ndarray
+    slots: np.ndarray
+    first: np.ndarray
+    rare_log: np.ndarray
+
+    @property
+    def classes(self) -> np.ndarray:
+        """The class of every slot."""
+        return np.repeat(np.arange(CLASSES), np.diff(self.first))
 
 
 def endings(words: Words) -> np.ndarray:
@@ -83,12 +106,16 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # Network
 
 
-def start_weights(class_share: np.ndarray) -> dict[str, np.ndarray]:
-    """Small random weights, and an output bias at the frequencies of the classes."""
+def start_weights(class_share: np.ndarray, slot_counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Small random weights, and output biases at the frequencies of the classes and of the words in them."""
     source = np.random.default_rng(7)
     weights = {k: (source.standard_normal(s) * 0.1).astype(np.float32) for k, s in _SHAPES.items()}
     weights["bias"] = np.log(class_share[None, :]).astype(np.float32)
     weights["out"] *= 0.1
+    weights["embed"] = np.zeros((len(slot_counts), HIDDEN), np.float32)
+    # The last column is the bias.
+    weights["within"] = np.zeros((len(slot_counts), HIDDEN + 1), np.float32)
+    weights["within"][:, -1] = np.log(slot_counts)
     return weights
 
 
@@ -96,9 +123,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def forward(weights: dict, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
+def forward(weights: dict, classes: np.ndarray, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
     """States after each step of a window (steps, lanes); ``fresh`` clears the state. ``keep`` collects what the way back needs."""
-    given = weights["word"][before]
+    given = weights["class"][classes[before]] + weights["embed"][before] @ weights["enter"]
     states = np.empty((*before.shape, HIDDEN), np.float32)
     live = (~fresh).astype(np.float32)[..., None]
     for t in range(len(before)):
@@ -120,15 +147,64 @@ def class_log_probability(weights: dict, states: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def gradients(weights: dict, before: np.ndarray, target: np.ndarray, fresh: np.ndarray, valid: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-    """Gradients of the mean loss of one window, truncated at its start, and the state after it."""
+def _by_class(first: np.ndarray, classes: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Positions of the targets of each class that has several slots, in pieces of bounded size, and its slots."""
+    own = classes[target]
+    order = np.argsort(own, kind="stable")
+    cuts = np.searchsorted(own[order], np.arange(CLASSES + 1))
+    for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(first) > 1)):
+        size = max(1, CELLS // int(first[c + 1] - first[c]))
+        for at in range(cuts[c], cuts[c + 1], size):
+            yield order[at : min(at + size, cuts[c + 1])], first[c], first[c + 1]
+
+
+def _with_bias(states: np.ndarray) -> np.ndarray:
+    flat = states.reshape(-1, HIDDEN)
+    return np.concatenate([flat, np.ones((len(flat), 1), np.float32)], axis=1)
+
+
+def word_log_probability(weights: dict, first: np.ndarray, classes: np.ndarray, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each target slot within its class."""
+    found, inputs = np.zeros(len(target), np.float32), _with_bias(states)
+    for at, a, b in _by_class(first, classes, target):
+        logits = inputs[at] @ weights["within"][a:b].T
+        logits -= logits.max(axis=1, keepdims=True)
+        found[at] = logits[np.arange(len(at)), target[at] - a] - np.log(np.exp(logits).sum(axis=1))
+    return found
+
+
+def _learn_rows(table: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+    """A step for some rows of a word table, shorter the more a row has moved."""
+    squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+    table[rows] -= gradient * (WORD_RATE / np.sqrt(squares[rows]))[:, None]
+
+
+def _learn_within(weights: dict, squares: dict, first: np.ndarray, classes: np.ndarray, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Learn the words within their classes; returns the gradient of the summed loss by the states."""
+    above, inputs = np.zeros((len(target), HIDDEN), np.float32), _with_bias(states)
+    for at, a, b in _by_class(first, classes, target):
+        own, rows = inputs[at], weights["within"][a:b]
+        error = own @ rows.T
+        error = np.exp(error - error.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(at)), target[at] - a] -= 1
+        above[at] = error @ rows[:, :-1]
+        _learn_rows(weights["within"], squares["within"], slice(a, b), error.T @ own)
+    return above
+
+
+def gradients(
+    weights: dict, squares: dict, first: np.ndarray, classes: np.ndarray, before: np.ndarray, target: np.ndarray, fresh: np.ndarray, valid: np.ndarray, state: np.ndarray
+) -> tuple[dict, np.ndarray]:
+    """Gradients of the mean loss of one window, truncated at its start, and the state after it; word tables learn at once."""
     kept: list = []
-    states = forward(weights, before, fresh, state, kept)
+    states = forward(weights, classes, before, fresh, state, kept)
     error = np.exp(class_log_probability(weights, states))
-    error[np.arange(len(error)), target.ravel()] -= 1
+    error[np.arange(len(error)), classes[target.ravel()]] -= 1
     error *= valid.reshape(-1, 1) / max(1, valid.sum())
     found = {"out": states.reshape(-1, HIDDEN).T @ error, "bias": error.sum(axis=0, keepdims=True), "state": np.zeros_like(weights["state"])}
-    above = (error @ weights["out"].T).reshape(states.shape)
+    within = _learn_within(weights, squares, first, classes, states, target.ravel()) / np.float32(max(1, valid.sum()))
+    above = (error @ weights["out"].T + within).reshape(states.shape)
     given = np.empty((*before.shape, 3 * HIDDEN), np.float32)
     back = np.zeros_like(state)
     for t in range(len(before) - 1, -1, -1):
@@ -140,9 +216,15 @@ def gradients(weights: dict, before: np.ndarray, target: np.ndarray, fresh: np.n
         mixed = np.concatenate([d_z, d_r, d_new * r], axis=1)
         found["state"] += old.T @ mixed
         back = (back * z + mixed @ weights["state"].T) * ~fresh[t][:, None]
+    given, read = given.reshape(-1, 3 * HIDDEN), before.ravel()
     chosen = np.zeros((CLASSES, before.size), np.float32)
-    chosen[before.ravel(), np.arange(before.size)] = 1
-    found["word"] = chosen @ given.reshape(-1, 3 * HIDDEN)
+    chosen[classes[read], np.arange(before.size)] = 1
+    found["class"] = chosen @ given
+    found["enter"] = weights["embed"][read].T @ given
+    order = np.argsort(read, kind="stable")
+    rows, starts = np.unique(read[order], return_index=True)
+    embedded = (given @ weights["enter"].T)[order] * np.float32(valid.sum())
+    _learn_rows(weights["embed"], squares["embed"], rows, np.add.reduceat(embedded, starts, axis=0))
     return found, states[-1]
 
 
@@ -175,48 +257,50 @@ class Tokens(NamedTuple):
     """The words of several texts with an end after each text."""
 
     words: np.ndarray
-    classes: np.ndarray
+    slots: np.ndarray
     sizes: np.ndarray
 
 
 def tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Tokens, np.ndarray]:
     """The tokens of a batch, and their counts (-1 if the vocabulary lacks the word)."""
-    words, classes, sizes = [], [], []
+    words, slots, sizes = [], [], []
     for _, chunk in chunks(texts, lower=True, size=CHUNK):
         ends = chunk.first[1:]
         words.append(np.insert(chunk.hash, ends, END))
-        classes.append(np.insert(endings(chunk), ends, 0))
+        slots.append(np.insert(vocabulary.first[endings(chunk) + 1] - 1, ends, 0))
         sizes.append(chunk.counts + 1)
-    flat = Tokens(*(np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((words, np.uint64), (classes, np.int64), (sizes, np.int64))))
+    flat = Tokens(*(np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((words, np.uint64), (slots, np.int64), (sizes, np.int64))))
     if not len(vocabulary.words):
         return flat, np.full(len(flat.words), -1)
     at = np.minimum(np.searchsorted(vocabulary.words, flat.words), len(vocabulary.words) - 1)
     known = vocabulary.words[at] == flat.words
-    return flat._replace(classes=np.where(known, vocabulary.classes[at], flat.classes)), np.where(known, vocabulary.counts[at], -1)
+    return flat._replace(slots=np.where(known, vocabulary.slots[at], flat.slots)), np.where(known, vocabulary.counts[at], -1)
 
 
 def _windows(flat: Tokens, most: int, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(positions, class before, class, fresh) of each window of the lanes."""
+    """(positions, slot before, slot, fresh) of each window of the lanes."""
     at, fresh = lanes(flat.sizes, most)
     for begin in range(0, len(at), length):
         place, new = at[begin : begin + length], fresh[begin : begin + length]
-        before = np.where(new | (place < 1), 0, flat.classes[place - 1])
-        yield place, before, np.where(place < 0, 0, flat.classes[place]), new
+        before = np.where(new | (place < 1), 0, flat.slots[place - 1])
+        yield place, before, np.where(place < 0, 0, flat.slots[place]), new
 
 
 def _train_rows(vocabulary, start, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Train a replica on the task's texts; yields its weights and the number of tokens it saw."""
+    """Train a replica on the task's texts; yields its weights in blocks, and the number of tokens it saw."""
     words = Vocabulary(*vocabulary.value)
+    classes = words.classes
     weights = {k: v.copy() for k, v in start.value.items()}
-    mean = {k: np.zeros_like(v) for k, v in weights.items()}
-    square = {k: np.zeros_like(v) for k, v in weights.items()}
+    mean = {k: np.zeros_like(weights[k]) for k in _SHAPES}
+    square = {k: np.zeros_like(weights[k]) for k in _SHAPES}
+    moved = {k: np.ones(len(weights[k]), np.float32) for k in ("embed", "within")}
     step = seen = 0
     for batch in batches:
         flat, _ = tokens(batch.column("text"), words)
         state = None
         for place, before, target, fresh in _windows(flat, TRAIN_LANES, TRAIN_WINDOW):
             state = np.zeros((place.shape[1], HIDDEN), np.float32) if state is None else state
-            found, state = gradients(weights, before, target, fresh, place >= 0, state)
+            found, state = gradients(weights, moved, words.first, classes, before, target, fresh, place >= 0, state)
             step, seen = step + 1, seen + int((place >= 0).sum())
             for k, g in found.items():
                 g = np.clip(g, -0.5, 0.5)
@@ -224,12 +308,20 @@ def _train_rows(vocabulary, start, batches: Iterator[pa.RecordBatch]) -> Iterato
                 square[k] += 0.01 * (g * g - square[k])
                 weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
     if seen:
-        flat_weights = np.concatenate([weights[k].ravel() for k in _SHAPES]).astype(np.float64)
-        yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat_weights)), "sum": flat_weights * seen, "seen": np.full(len(flat_weights), float(seen))})
+        flat_weights = np.concatenate([v.ravel() for v in weights.values()])
+        blocks = [flat_weights[a : a + BLOCK].tobytes() for a in range(0, len(flat_weights), BLOCK)]
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "weights": blocks, "seen": np.full(len(blocks), float(seen))})
+
+
+def _mean_rows(group: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one block over the replicas, by the tokens they saw."""
+    total = sum(np.frombuffer(w, np.float32) * seen for w, seen in zip(group["weights"], group["seen"]))
+    return pd.DataFrame({"block": group["block"].iloc[:1], "weights": [(total / group["seen"].sum()).astype(np.float32).tobytes()]})
 
 
 def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words, net = Vocabulary(*vocabulary.value), weights.value
+    classes = words.classes
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         flat, counts = tokens(batch.column("_text"), words)
@@ -237,13 +329,16 @@ def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Itera
         state = None
         for place, before, target, fresh in _windows(flat, LANES, WINDOW):
             state = np.zeros((place.shape[1], HIDDEN), np.float32) if state is None else state
-            states = forward(net, before, fresh, state)
+            states = forward(net, classes, before, fresh, state)
             state = states[-1]
-            chosen = class_log_probability(net, states)[np.arange(place.size), target.ravel()]
+            chosen = class_log_probability(net, states)[np.arange(place.size), classes[target.ravel()]]
+            chosen += word_log_probability(net, words.first, classes, states, target.ravel())
             found[place.ravel()[place.ravel() >= 0]] = chosen[place.ravel() >= 0]
         text = np.repeat(np.arange(len(flat.sizes)), flat.sizes)
         total = lambda x: np.bincount(text, x, minlength=len(flat.sizes))
-        own, settled = flat.classes < OWN_CLASSES, (counts >= 0) | (flat.words == END)
+        kind = classes[flat.slots]
+        own = (kind < OWN_CLASSES) | (flat.slots < words.first[kind + 1] - 1)
+        settled = (counts >= 0) | (flat.words == END)
         count_log = np.where(settled, np.log10(np.maximum(counts, 0) + 0.5), 0.0)
         rare = np.flatnonzero(~settled)
         cuts = np.searchsorted(text[rare], np.arange(len(flat.sizes) + 1)).astype(np.int32)
@@ -252,7 +347,7 @@ def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Itera
             "n_tokens": pa.array(flat.sizes),
             "head_known": pa.array(total(counts > 0).astype(np.int64)),
             "head_log": pa.array(total(count_log)),
-            "class_log": pa.array(total(found.astype(np.float64)) / np.log(10) + total(np.where(own, 0.0, count_log - words.class_log[flat.classes]))),
+            "class_log": pa.array(total(found.astype(np.float64)) / np.log(10) + total(np.where(own, 0.0, count_log - words.rare_log[kind]))),
             "rare": pa.ListArray.from_arrays(pa.array(cuts), pa.array(flat.words[rare].view(np.int64))),
         }
         row += batch.num_rows
@@ -260,8 +355,8 @@ def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep] + list(columns.values()), [batch.schema.names[i] for i in keep] + list(columns))
 
 
-def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.ndarray]:
-    """The head of the vocabulary, and the share of each class in the training tokens."""
+def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The head of the vocabulary, the share of each class in the training tokens, and how often each slot occurs."""
     # Words by steps of their count, eight to a doubling; the head takes whole steps from the top.
     step = F.floor(F.log2(F.col("n")) * 8)
     cut, held = np.inf, 0
@@ -279,16 +374,28 @@ def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.nda
     tokens_in, words_in = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counted.groupBy("class").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect():
         tokens_in[row["class"]], words_in[row["class"]] = row["n"], row["words"]
-    counts = head["n"].to_numpy(np.int64)
+    counts, ending = head["n"].to_numpy(np.int64), head["class"].to_numpy(np.int64)
     # Words with classes of their own leave the class of their ending.
-    for i in frequent:
-        old = head["class"].iloc[i]
-        tokens_in[old], words_in[old] = tokens_in[old] - counts[i], words_in[old] - 1
-        tokens_in[classes[i]] = counts[i]
-    order = np.argsort(head["word"].to_numpy(np.int64).view(np.uint64))
+    np.subtract.at(tokens_in, ending[frequent], counts[frequent])
+    np.subtract.at(words_in, ending[frequent], 1)
+    tokens_in[classes[frequent]] = counts[frequent]
     share = (tokens_in + 0.5) / (tokens_in + 0.5).sum()
-    sorted_words = head["word"].to_numpy(np.int64).view(np.uint64)[order]
-    return Vocabulary(sorted_words, counts[order], classes[order], np.log10(tokens_in + 0.5 * (words_in + 1))), share
+    # The next words get slots in their classes, before the one for the rare words.
+    learned = np.flatnonzero(~is_end)[OWN_CLASSES - 1 : LEARNED_WORDS]
+    learned = learned[np.argsort(classes[learned], kind="stable")]
+    np.subtract.at(tokens_in, classes[learned], counts[learned])
+    np.subtract.at(words_in, classes[learned], 1)
+    first = totals(np.bincount(classes[learned], minlength=CLASSES) + 1)
+    slots = first[classes + 1] - 1
+    # Each class before has one slot more than it has words here.
+    slots[learned] = np.arange(len(learned)) + classes[learned]
+    rare = tokens_in + 0.5 * (words_in + 1)
+    slot_counts = np.zeros(first[-1])
+    slot_counts[first[1:] - 1] = rare
+    slot_counts[slots[learned]] = counts[learned] + 0.5
+    hashes = head["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], counts[order], slots[order], first, np.log10(rare)), share, slot_counts
 
 
 def _add_rare_words(scored: DataFrame, counted: DataFrame, train_tokens: int, train_words: int, carry: tuple[str, ...]) -> DataFrame:
@@ -326,17 +433,18 @@ def score_documents(
     counted = training.mapInArrow(_count_rows, "word long, class long, n long").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
     counted = materialize(counted, "word-counts")
     size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("word").alias("v")).first()
-    vocabulary, class_share = _vocabulary(counted, head_words)
+    vocabulary, class_share, slot_counts = _vocabulary(counted, head_words)
     known = spark.sparkContext.broadcast(tuple(vocabulary))
-    weights = start_weights(class_share)
+    weights = start_weights(class_share, slot_counts)
     for turn in range(ROUNDS):
         replicas = training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).mapInArrow(
-            partial(_train_rows, known, spark.sparkContext.broadcast(weights)), "at long, sum double, seen double"
+            partial(_train_rows, known, spark.sparkContext.broadcast(weights)), "block long, weights binary, seen double"
         )
-        mean = replicas.groupBy("at").agg((F.sum("sum") / F.sum("seen")).alias("weight")).orderBy("at").toPandas()["weight"].to_numpy(np.float32)
-        if len(mean):
-            cuts = np.cumsum([a * b for a, b in _SHAPES.values()])[:-1]
-            weights = {k: part.reshape(_SHAPES[k]) for k, part in zip(_SHAPES, np.split(mean, cuts))}
+        mean = replicas.groupBy("block").applyInPandas(_mean_rows, "block long, weights binary").collect()
+        if mean:
+            flat = np.frombuffer(b"".join(r["weights"] for r in sorted(mean, key=lambda r: r["block"])), np.float32)
+            parts = np.split(flat, np.cumsum([v.size for v in weights.values()])[:-1])
+            weights = {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), parts)}
 
     source = docs.select(*carry, F.col(text).alias("_text"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "_text"]
