@@ -2,7 +2,8 @@
 
 A version's content is addressed by its SHA-256. The ledger holds one row per content and set of rule
 versions applied to it, so a later run scans only contents it has not seen, or seen content with
-rules that are new or changed. Findings are kept per content and joined back to every version.
+rules that are new or changed. Hits count only if the rule version that made them is still in use.
+Findings are kept per content and joined back to every version.
 
 Only column functions are used. The position of a match follows from the lengths of the pieces
 between matches; those lengths, not texts, are summed by a window per content and rule.
@@ -119,8 +120,10 @@ def scan_new_contents(versions: DataFrame, ledger_path: str, text: str = "text",
 
 def findings(spark: SparkSession, ledger_path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(content, found) with found the sorted (start, order, kind, end) of every content that has any."""
-    hit = _read_ledger(spark, ledger_path).where(F.size("hits") > 0).select("content", F.explode("hits").alias("hit"))
-    step = hit.select("content", "hit.kind", F.posexplode("hit.steps").alias("at", "step")).select(
+    hit = _read_ledger(spark, ledger_path).where(F.size("hits") > 0).select("content", "rules", F.explode("hits").alias("hit"))
+    # A ledger row names the rule versions its hits come from; those of revised and withdrawn rules are left out.
+    current = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.key)])
+    step = hit.where(F.array_contains("rules", current[F.col("hit.kind")])).select("content", "hit.kind", F.posexplode("hit.steps").alias("at", "step")).select(
         "content", "kind", "at", "step.*"
     )
     so_far = Window.partitionBy("content", "kind").orderBy("at")
