@@ -6,7 +6,7 @@ centroids, found by clustering, and a text gets the language of the centroid wit
 marked as rejected when it lies further from that centroid than nearly all texts the centroid was made from.
 
 Document frequencies cover all training texts; only the clustering works on a hash-drawn sample of about
-SAMPLE_PER_LANGUAGE texts per language, and each language is clustered in a task of its own.
+SAMPLE_PER_LANGUAGE distinct texts per language (all, if it has no more), and each language is clustered in a task of its own.
 
 Texts that are null or have no letter are ``und`` with score 0, as is everything if nothing is labelled;
 repeated rows get equal results; an empty table gives an empty result.
@@ -130,10 +130,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text",
         frequency[row["gram"]] = row["texts"]
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32) + np.float32(1)
 
-    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
+    distinct = labelled.select(F.col("lang").alias("_lang"), F.xxhash64("text")).distinct()
+    sizes = distinct.groupBy("_lang").agg(F.count(F.lit(1)).alias("_size"))
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     sample = labelled.join(broadcast_if_bounded(sizes, LANGUAGES_MAX), F.col("lang") == F.col("_lang"))
-    sample = sample.where((F.col("_size") <= SAMPLE_PER_LANGUAGE) | (chance * F.col("_size") < SAMPLE_PER_LANGUAGE)).dropDuplicates(["text"])
+    sample = sample.where((F.col("_size") <= SAMPLE_PER_LANGUAGE) | (chance * F.col("_size") < SAMPLE_PER_LANGUAGE)).dropDuplicates(["lang", "text"])
     points = sample.select("text", "lang").mapInArrow(partial(_vector_rows, idf), "lang string, vector binary")
     learned = points.groupBy("lang").applyInPandas(_centroid_rows, "lang string, centre binary, reach double").collect()
     learned.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
