@@ -2,8 +2,8 @@
 
 Self-evident kinds (e-mail, IPv4 address, payment card, international phone number) are accepted on
 their form and checksum alone. Weaker kinds start from a low score and need support: an account
-number (IBAN) from its mod-97 checksum, a social security number or a national phone number from a
-context word such as "ssn" or "phone" just before it.
+number (IBAN) from the length its country prescribes and its mod-97 checksum, a social security number
+or a national phone number from a context word such as "ssn" or "phone" close before or after it.
 
 Every text is searched whole, in one pass without a shuffle. Null and empty texts have no spans,
 repeated rows get equal results, and an empty table gives an empty result.
@@ -30,7 +30,20 @@ _EMAIL_TAIL = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+# Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = {
+    country: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in _IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9-])")
 _DIGITS = re.compile(r"[0-9]")
@@ -78,6 +91,14 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Stretches with the form and length of an account number; they may overlap."""
+    for head in _IBAN_HEAD.finditer(text):
+        pattern = _IBAN.get(head[0][:2])
+        if pattern and (whole := pattern.match(text, head.start())):
+            yield whole.span()
+
+
 def _accepted(kind: str, text: str, start: int, end: int) -> bool:
     """Whether a weaker candidate's score, with its context, is high enough."""
     found = text[start:end]
@@ -85,8 +106,8 @@ def _accepted(kind: str, text: str, start: int, end: int) -> bool:
         return False
     if kind == "ssn" and (found[:3] in ("000", "666") or found[0] == "9" or found[4:6] == "00" or found[7:] == "0000"):
         return False
-    near = text[max(0, start - CONTEXT_CHARS) : start]
-    return _START_SCORE[kind] + CONTEXT_BONUS * bool(_CONTEXT[kind].search(near)) >= ACCEPT
+    near = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+    return _START_SCORE[kind] + CONTEXT_BONUS * any(map(_CONTEXT[kind].search, near)) >= ACCEPT
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
@@ -102,9 +123,9 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
         taken = bytearray(len(text))
         for _, a, b in spans:
             taken[a:b] = b"x" * (b - a)
-        for kind, pattern in (("iban", _IBAN), ("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
-            for m in pattern.finditer(text):
-                a, b = m.span()
+        numbers = {kind: (m.span() for m in pattern.finditer(text)) for kind, pattern in (("ssn", _SSN), ("local_phone", _LOCAL_PHONE))}
+        for kind, found in {"iban": _accounts(text), **numbers}.items():
+            for a, b in found:
                 if not any(taken[a:b]) and _accepted(kind, text, a, b):
                     spans.append((kind, a, b))
                     taken[a:b] = b"x" * (b - a)

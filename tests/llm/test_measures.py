@@ -72,6 +72,15 @@ def test_weaker_personal_data_needs_a_checksum_or_context():
     assert redact("part 123-45-6789") == "part 123-45-6789"
 
 
+def test_account_numbers_end_where_their_country_says_and_context_may_follow():
+    # Invented numbers.
+    redact = lambda text: personal_data.redact(text, personal_data.find_personal_data(text))
+    assert redact("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX") == "IBAN [iban] BIC COBADEFFXXX"
+    assert redact("DE89370400440532013000 GB82 WEST 1234 5698 7654 32 EUR 20") == "[iban] [iban] EUR 20"
+    assert redact("123-45-6789 (SSN)") == "[ssn] (SSN)"
+    assert redact("030 1234 5678 (phone)") == "[local_phone] (phone)"
+
+
 def edit_distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
