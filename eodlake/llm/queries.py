@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eodlake.llm import (
     captures,
+    chat_format,
     decontamination,
+    hard_negatives,
     language_model,
     languages,
     mixing,
@@ -16,6 +18,7 @@ from eodlake.llm import (
     secret_scan,
     simhash,
     substrings,
+    whitening,
 )
 from eodlake.session import run_dir
 
@@ -97,3 +100,43 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a language model learned from four fifths of them."""
     docs = _documents(spark, data_dir).withColumn("held_out", _fold(5) == 1)
     return language_model.score_documents(docs, docs.where("not held_out"), carry=("doc_id", "held_out"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along its leading whitened components, one row for each."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = whitening.fit_whitening(rows)
+    shares = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]) if model else F.array().cast("array<double>")
+    return whitening.whiten(rows, model=model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def hard_negatives_of_hundredths(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its nearest positives."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.coalesce(F.col("vec_id") % 100 == 0, F.lit(False)))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, then read back: its turns, and what the model learns from."""
+    text = chat_format.format_conversations(conversations).select(
+        "conv_id", chat_format.formatted_text(F.col("pieces")).alias("formatted"), chat_format.learned_text(F.col("pieces")).alias("learned")
+    )
+    turns = text.select("conv_id", "learned", F.char_length("formatted").alias("formatted_chars"), chat_format.read_turns(F.col("formatted")).alias("turns"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long").alias("formatted_chars"),
+    )
