@@ -21,6 +21,7 @@ from eodlake.operators import quality as qa
 from eodlake.operators import reconcile, run_log
 from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
+from eodlake.operators import backfill, track_record, versions
 from eodlake.plans import ingest_runs, refresh
 from eodlake.session import materialize, run_dir
 from eodlake.streaming import feed_refresh, response_ingest
@@ -53,6 +54,13 @@ def load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every stored bar with the time it held, written as a table."""
+    target = run_dir(spark, "bar-versions")
+    versions.bar_versions(read_bar_feed(spark, data_dir)).sortWithinPartitions("trade_date", "ticker").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that make a landed batch fail conformance, with the reason."""
     return fd.rejected_rows(read_bar_feed(spark, data_dir))
@@ -194,6 +202,11 @@ def saved_screen_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.saved_screen_results(daily_features(spark, data_dir), read_saved_screens(spark, data_dir))
 
 
+def preset_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep preset's matches as each day saw them, with what came of them."""
+    return track_record.preset_track_record(bar_versions(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------------------- quality
 
 
@@ -293,6 +306,11 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.ingest_report(*_ingest_inputs(spark, data_dir))
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request again for the universe and the benchmark."""
+    return backfill.backfill_plan(raw_bars(spark, data_dir), resolve_instruments(spark, data_dir))
+
+
 def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that the stored table and the vendor's responses do not agree on."""
     sheet, instruments, responses = _ingest_inputs(spark, data_dir)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from eodlake.operators import feed, ingest, reconcile
+from eodlake.operators import backfill, feed, ingest, reconcile, versions
 from eodlake.plans import jobs, reference_sql
 
 TABLES = ["bar_feed", "candle_responses", "instruments", "universe_sheet", "saved_screens"]
@@ -35,6 +35,8 @@ CASES = {
     "rsi_14d": (jobs.rsi_14d, reference_sql.RSI_14D_SQL),
     "load_universe": (jobs.load_universe, ingest.LOAD_UNIVERSE_SQL),
     "resolve_instruments": (jobs.resolve_instruments, ingest.RESOLVE_INSTRUMENTS_SQL),
+    "bar_versions": (jobs.bar_versions, versions.BAR_VERSIONS_SQL),
+    "backfill_plan": (jobs.backfill_plan, backfill.BACKFILL_PLAN_SQL),
     "vendor_reconciliation": (jobs.vendor_reconciliation, reconcile.VENDOR_DIFFERENCES_SQL),
 }
 
