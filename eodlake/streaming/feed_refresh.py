@@ -7,7 +7,7 @@ all tickers on dates where the benchmark's 20-bar return moved.
 
 State lives in the raw and feature tables, not in streaming state or time windows, so there is no
 watermark and a correction of any age is applied. Progress is checkpointed; a micro-batch that is
-replayed after a failure merges rows already stored, brings the features up to date if the failure came
+replayed after a failure first finishes any write that was cut short, then merges rows already stored, brings the features up to date if the failure came
 between the two, and writes its quarantine over the same folder, so replays and restarts cannot double count.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.operators import feed as fd
 from eodlake.plans.refresh import new_table_buckets, restate
-from eodlake.sources.feature_store import apply_changes, read_features, stored_buckets
+from eodlake.sources.feature_store import apply_changes, finish_changes, read_features, stored_buckets
 from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
 from eodlake.session import discarding_intermediates, materialize
 from eodlake.sources.raw_store import RawTable
@@ -40,6 +40,7 @@ def apply_feed_batch(
         return
     raw.merge(folded)
     features_path = f"{target}/features"
+    finish_changes(spark, features_path)
     old = read_features(spark, features_path, with_partitions=True)
     buckets = stored_buckets(spark, features_path)
     changes = materialize(restate(spark, raw.read(), old, folded.select(*PRICE_KEY), benchmark, buckets), "restated")

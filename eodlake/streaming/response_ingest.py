@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eodlake.files import path_exists, remove_own_folder
+from eodlake.files import path_exists
 from eodlake.functions.joins import broadcast_if_bounded
 from eodlake.operators import ingest as ig
 from eodlake.schema import BENCHMARK_TICKER, BENCHMARK_TOKEN, PRICE_KEY, RESPONSE_SCHEMA
-from eodlake.session import discarding_intermediates, run_dir
+from eodlake.session import discarding_intermediates, materialize
 from eodlake.sources.raw_store import write_partitioned
+from eodlake.sources.replacement import finish_replacement, replace, staging_folder
 
 LANDED_COLUMNS = [*ig.BAR_COLUMNS, "fetched_at", "request_id"]
 # Bound on the resolved token list shipped to every task.
@@ -62,9 +63,9 @@ def latest_candidates(rows: DataFrame) -> DataFrame:
 @discarding_intermediates()
 def upsert_landed(spark: SparkSession, path: str, candidates: DataFrame) -> None:
     """Merge candidate bars into the landed-bars table, rewriting only the dates they touch."""
-    stage = run_dir(spark, "landed-merge")
-    candidates.select(LANDED_COLUMNS).write.parquet(f"{stage}/batch")
-    batch = spark.read.parquet(f"{stage}/batch")
+    put = lambda staged: write_partitioned(spark.read.parquet(f"{staged}/dates"), path)
+    finish_replacement(spark, path, put)
+    batch = materialize(candidates.select(LANDED_COLUMNS), "landed-batch")
     if batch.isEmpty():
         return
     merged = batch
@@ -72,10 +73,9 @@ def upsert_landed(spark: SparkSession, path: str, candidates: DataFrame) -> None
         dates = broadcast_if_bounded(batch.select("trade_date").distinct())
         current = spark.read.parquet(path).select(LANDED_COLUMNS).join(dates, "trade_date", "left_semi")
         merged = current.unionByName(batch)
-    latest_candidates(merged).select(LANDED_COLUMNS).write.parquet(f"{stage}/merged")
-    write_partitioned(spark.read.parquet(f"{stage}/merged"), path)
-    remove_own_folder(spark, f"{stage}/merged")
-    remove_own_folder(spark, f"{stage}/batch")
+    staged = staging_folder(path)
+    latest_candidates(merged).select(LANDED_COLUMNS).write.parquet(f"{staged}/dates")
+    replace(spark, path, staged, put)
 
 
 def raw_from_landed(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,14 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
+
 from eodlake.operators import clean as cl
 from eodlake.operators import features as ft
 from eodlake.operators import feed as fd
 from eodlake.plans import refresh
 from eodlake.schema import FEATURE_COLUMNS
+from eodlake.sources import feature_store, raw_store
 from eodlake.sources.csv_export import export_screen_csv, read_screen_csv
 from eodlake.sources.feature_store import apply_changes, read_features, stored_buckets, write_features
 from eodlake.sources.landed import stream_path
@@ -63,6 +66,48 @@ def test_a_replay_finishes_what_a_stop_after_the_raw_write_left_undone(spark, sc
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+class Stopped(Exception):
+    pass
+
+
+def stopping(write, where):
+    """Stands in for a run that ends after Spark has removed the old files of a partition and before the new ones are in."""
+
+    def run(df, path, *rest):
+        part = next(p for p in sorted(Path(path).rglob("*")) if p.is_dir() and where in p.name)
+        for file in [f for f in part.rglob("*") if f.is_file()]:
+            file.unlink()
+        raise Stopped
+
+    return run
+
+
+def test_a_stop_while_bars_are_replaced_loses_none(spark, scratch, monkeypatch):
+    first, last = with_correction()
+    table = RawTable(spark, f"{scratch}/prices")
+    table.merge(fd.fold_feed(feed_frame(spark, first)))
+    for write in (table.merge, table.replace_all):
+        before = table.read().collect()
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(raw_store, "write_partitioned", stopping(raw_store.write_partitioned, "trade_date=2024-01-31"))
+            write(fd.fold_feed(feed_frame(spark, first + last)))
+        assert table.read().count() < len(before)
+        table.merge(fd.fold_feed(feed_frame(spark, last)))
+        assert same(table.read(), fd.fold_feed(feed_frame(spark, first + last)))
+
+
+def test_a_stop_while_features_are_replaced_loses_none(spark, scratch, monkeypatch):
+    first, last = with_correction()
+    feed_refresh.apply_feed_batch(spark, feed_frame(spark, first), scratch, "IDX", 0)
+    before = read_features(spark, f"{scratch}/features").count()
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(feature_store, "_write_partitions", stopping(feature_store._write_partitions, "trade_month="))
+        feed_refresh.apply_feed_batch(spark, feed_frame(spark, last), scratch, "IDX", 1)
+    assert read_features(spark, f"{scratch}/features").count() < before
+    feed_refresh.apply_feed_batch(spark, feed_frame(spark, last), scratch, "IDX", 1)
+    assert same(read_features(spark, f"{scratch}/features"), features_of(spark, first + last))
+
+
 def test_a_partition_that_loses_its_last_row_reads_as_empty(spark, scratch):
     rows = features_of(spark, night(0) + night(40))
     write_features(rows, f"{scratch}/features", buckets=3)
