@@ -8,7 +8,8 @@ Index: captures are sorted by their reversed-host key (``com,example)/path``) an
 blocks; each index file has a sparse directory of its blocks, and a short list names the files by first key.
 
 Reading: a wanted capture is found by binary search in the list, the directory and the block, and only its
-byte range is read from the archive. A revisit returns the payload digest and size it was stored with.
+byte range is read from the archive. A revisit returns the digest and size it was stored with, and the payload of
+the response it refers to.
 
 Archives and index are written with pyarrow's file systems, to any folder that all executors reach. Null
 html is an empty payload, a null url has an empty key; repeated rows are captures of their own; an empty
@@ -38,8 +39,8 @@ from eodlake.session import materialize
 MIN_SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 BLOCK_LINES = 512
-# Payloads with copies, 40 bytes each, that are sent to every task at most; beyond it the join shuffles.
-SHARED_MAX = 1_000_000
+# Payloads with copies, a digest and an url each, that are sent to every task at most; beyond it the join shuffles.
+SHARED_MAX = 300_000
 
 _CAPTURE = "key string, archive string, offset long, length long"
 _READ = (
@@ -70,16 +71,18 @@ def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, refers_to_url: str | None, revisit: bool) -> bytes:
     """One WARC 1.1 record; a revisit holds the response's headers but not its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
+    plain = lambda address: None if address is None else address.replace("\r", "%0D").replace("\n", "%0A")
     head = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(page_id),
-        "WARC-Target-URI": None if url is None else url.replace("\r", "%0D").replace("\n", "%0A"),
+        "WARC-Target-URI": plain(url),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Refers-To": _record_id(refers_to) if revisit else None,
+        "WARC-Refers-To-Target-URI": plain(refers_to_url) if revisit else None,
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(block),
@@ -102,6 +105,7 @@ def parse_record(record: bytes) -> dict:
         "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
+        "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
         "payload_bytes": size if revisit else len(payload),
         "payload_digest": fields["WARC-Payload-Digest"][7:] if revisit else hashlib.sha256(payload).hexdigest(),
         "payload": None if revisit else payload,
@@ -120,7 +124,7 @@ def _write_rows(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     out.close()
                 name = f"{uuid.uuid4().hex}.warc.gz"
                 out = store.open_output_stream(f"{root}/{name}", compression=None)
-            record = record_bytes(page["page_id"], page["url"], page["payload"], page["digest"], page["refers_to"], page["revisit"])
+            record = record_bytes(page["page_id"], page["url"], page["payload"], page["digest"], page["refers_to"], page["refers_to_url"], page["revisit"])
             at = out.tell()
             out.write(gzip.compress(record, 4, mtime=0))
             rows.append((capture_key(page["url"], page["page_id"]), name, at, out.tell() - at))
@@ -168,13 +172,13 @@ def write_captures(pages: DataFrame, folder: str) -> None:
     shared = (
         keyed.where(F.octet_length("payload") >= MIN_SHARED_BYTES)
         .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("captures"))
+        .agg(F.min("page_id").alias("original"), F.min_by("url", "page_id").alias("original_url"), F.count(F.lit(1)).alias("captures"))
         .where("captures > 1 and original is not null")
-        .select(F.col("digest").alias("_digest"), "original")
+        .select(F.col("digest").alias("_digest"), "original", "original_url")
     )
     known = keyed.join(broadcast_if_bounded(shared, SHARED_MAX), F.col("digest") == F.col("_digest"), "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
-    marked = known.select("page_id", "url", "payload", "digest", F.when(revisit, F.col("original")).alias("refers_to"), revisit.alias("revisit"))
+    marked = known.select("page_id", "url", "payload", "digest", F.when(revisit, F.col("original")).alias("refers_to"), F.col("original_url").alias("refers_to_url"), revisit.alias("revisit"))
     written = materialize(marked.mapInArrow(partial(_write_rows, f"{folder}/archives"), _CAPTURE), "captures")
     ordered = written.repartitionByRange("key").sortWithinPartitions("key")
     ordered.mapInArrow(partial(_index_rows, f"{folder}/index"), "first_key string, name string").write.parquet(f"{folder}/files")
@@ -224,6 +228,13 @@ class CaptureReader:
         for archive, at, size in self.find(key):
             yield parse_record(gzip.decompress(self._range(f"archives/{archive}", at, size)))
 
+    def original(self, revisit: dict) -> dict:
+        """The response that a revisit refers to."""
+        url = revisit["refers_to_url"]
+        # Line breaks stand escaped in the record, but not in the url that the index was made from.
+        forms = dict.fromkeys((url, url and url.replace("%0D", "\r").replace("%0A", "\n")))
+        return next(row for form in forms for row in self.read(capture_key(form, revisit["refers_to"])))
+
 
 def _read_rows(folder: str, files: list[tuple[str, str]], payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = CaptureReader(folder, files)
@@ -235,6 +246,8 @@ def _read_rows(folder: str, files: list[tuple[str, str]], payloads: bool, batche
         rows, held = [], 0
         for key in batch.column("key").to_pylist():
             for row in reader.read(key):
+                if payloads and row["refers_to"] is not None:
+                    row["payload"] = reader.original(row)["payload"]
                 rows.append(row)
                 held += len(row["payload"] or b"") * payloads
                 if held > 16 << 20:
@@ -255,6 +268,8 @@ def read_captures(wanted: DataFrame, folder: str, payloads: bool = True) -> Data
     # One row for each task that wrote the index.
     files = sorted((r["first_key"], r["name"]) for r in spark.read.parquet(f"{folder}/files").collect())
     keys = wanted.select(F.col("page_id").cast("long").alias("page_id"), "url").mapInArrow(_key_rows, "key string").distinct()
-    near = keys.repartitionByRange("key").sortWithinPartitions("key")
+    # A set number of parts, for Spark would merge such small keys into one task that reads every record.
+    parts = max(len(files), spark.sparkContext.defaultParallelism)
+    near = keys.repartitionByRange(parts, "key").sortWithinPartitions("key")
     schema = _READ if payloads else _READ.removesuffix(", payload binary")
     return near.mapInArrow(partial(_read_rows, folder, files, payloads), schema)

@@ -7,7 +7,7 @@ bit-parallel edit distance of Myers, with words as symbols.
 
 Documents are read once, whole, without a shuffle. The benchmark goes to every task in blocks of bounded
 size; a larger benchmark takes more passes. Items of fewer than WORDS_PER_EDIT words must occur exactly;
-null and empty items match nothing, null and empty documents hold nothing, repeated rows get equal
+those of fewer than LEAST_WORDS, null and empty ones match nothing, null and empty documents hold nothing, repeated rows get equal
 results, and empty tables give an empty result or leave all documents.
 """
 
@@ -20,12 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.words import Words, chunks
 
 WORDS_PER_EDIT = 6
+# Shorter items say too little to tell a leak from chance; ``short_items`` lists them.
+LEAST_WORDS = 5
 # Pieces longer than this are looked up by their first words.
 PIECE_WORDS = 6
 # Text of the benchmark items sent to every task at once.
@@ -128,9 +130,18 @@ def find_items(words: Words, items: Items) -> list[tuple[int, int, int, int, int
     return found
 
 
+def _enough_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) >= LEAST_WORDS
+
+
+def short_items(items: DataFrame) -> DataFrame:
+    """The benchmark items with too few words to be searched for, null texts included."""
+    return items.where(~_enough_words())
+
+
 def _item_blocks(items: DataFrame) -> Iterator[Broadcast]:
     """The prepared benchmark in blocks whose text stays near BLOCK_BYTES."""
-    rows = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    rows = items.select(F.col("item_id").cast("long"), "text").where(_enough_words())
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(total / BLOCK_BYTES)
     for block in range(blocks):

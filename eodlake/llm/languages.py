@@ -14,7 +14,6 @@ repeated rows get equal results; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,12 +35,20 @@ REJECT_QUANTILE = 0.99
 REJECT_SLACK = 1.25
 LANGUAGES_MAX = 10_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Texts whose n-grams are counted at once; each takes a row of WIDTH counts.
+TEXTS = 512
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 0
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+    """(number of the first text, words) of consecutive texts, few enough for one table of counts."""
+    for begin in range(0, len(texts), TEXTS):
+        for at, words in chunks(texts.slice(begin, TEXTS)):
+            yield begin + at, words
+
+
 def gram_counts(words: Words) -> np.ndarray:
     """How often each hashed n-gram occurs in each text of a chunk."""
     texts = len(words.bounds) - 1
@@ -82,7 +89,7 @@ def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many texts of the task each n-gram occurs; the last row counts the texts."""
     found = np.zeros(WIDTH + 1, np.int64)
     for batch in batches:
-        for _, words in chunks(batch.column("text")):
+        for _, words in portions(batch.column("text")):
             found[:-1] += (gram_counts(words) > 0).sum(axis=0)
             found[-1] += len(words.bounds) - 1
     yield pa.RecordBatch.from_pydict({"gram": np.arange(WIDTH + 1), "texts": found})
@@ -90,7 +97,7 @@ def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _vector_rows(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, words in chunks(batch.column("text")):
+        for at, words in portions(batch.column("text")):
             points = vectors(gram_counts(words), idf).astype(np.float32)
             lang = batch.column("lang").slice(at, len(points))
             yield pa.RecordBatch.from_arrays([lang, pa.array([p.tobytes() for p in points], pa.binary())], ["lang", "vector"])
@@ -105,10 +112,10 @@ def _centroid_rows(group: pd.DataFrame) -> pd.DataFrame:
 def _predict_rows(idf: np.ndarray, names: list[str], centres: np.ndarray, reach: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("_text")
-        known = np.array([bool(names) and x.is_valid and bool(_LETTER.search(x.as_py())) for x in texts], bool)
+        known = np.array([bool(names) and x.is_valid and any(map(str.isalpha, x.as_py())) for x in texts], bool)
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if names:
-            for at, words in chunks(texts):
+            for at, words in portions(texts):
                 near = vectors(gram_counts(words), idf) @ centres.T
                 best[at : at + len(near)], score[at : at + len(near)] = near.argmax(axis=1), near.max(axis=1)
         score = np.where(known, np.clip(score, 0, 1), 0.0)

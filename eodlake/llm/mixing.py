@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.joins import broadcast_if_bounded
+from eodlake.llm.rows import pack, unpack
 from eodlake.operators.ranking import rank_within
 from eodlake.session import materialize
 
@@ -95,18 +96,24 @@ def mixture_plan(docs: DataFrame, text: str = "text", carry: Sequence[str] = ("d
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mixture takes it, with its copy number.
 
-    Repeated rows (same id and text) are all taken as often as the luckiest of them. A column of ``docs`` named
-    ``copy`` is replaced.
+    Repeated rows (same id and text) share what the mixture takes of them as evenly as it goes. A column of ``docs``
+    named ``copy`` is replaced.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    plan = (
-        mixture_plan(keyed, carry=("doc_id", "_text_key"))
-        .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key"))
-        .agg(F.max("copies").cast("int").alias("_copies"))
-    )
-    return (
-        keyed.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text_key").eqNullSafe(F.col("_key")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[c for c in docs.columns if c != "copy"], "copy")
+    key = [F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")).alias("_id"), F.xxhash64("text").alias("_key")]
+    named = docs.select("doc_id", "text", "source", *key)
+    plan = materialize(
+        mixture_plan(named, carry=("_id", "_key"))
+        .groupBy("_id", "_key")
+        .agg(F.sum("copies").alias("_taken"), F.count(F.lit(1)).alias("_rows"))
+        .where("_taken > 0"),
+        "mixture-copies",
     )
+    whole = docs.select(pack(docs), *key)
+    repeated = plan.where("_rows > 1")
+    found = whole.join(plan.where("_rows = 1").select("_id", "_key", F.col("_taken").alias("_copies")), ["_id", "_key"])
+    if not repeated.isEmpty():
+        place = F.row_number().over(Window.partitionBy("_id", "_key").orderBy(F.xxhash64("_row")))
+        share = F.floor(F.col("_taken") / F.col("_rows")) + (place <= F.col("_taken") % F.col("_rows")).cast("long")
+        found = found.unionByName(whole.join(repeated, ["_id", "_key"]).select(*found.columns[:-1], share.alias("_copies")).where("_copies > 0"))
+    others = [c for c, name in zip(unpack(docs), docs.columns) if name != "copy"]
+    return found.select(*others, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))

@@ -16,9 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.llm.rows import pack
 from eodlake.llm.words import Words, chunks, mix, totals
 
 MIN_WORDS = 20
@@ -91,6 +93,12 @@ def _recurring(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, before
 
 
+def strong_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans for which no unequal spans with equal hashes are known."""
+    whole, digest = data.tobytes(), xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(whole[a:b]) for a, b in zip(start.tolist(), end.tolist())), np.uint64, len(start))
+
+
 def line_measures(words: Words) -> dict[str, np.ndarray]:
     """Word, symbol and repetition counts of each text."""
     data, bounds = words.data, words.bounds
@@ -107,10 +115,21 @@ def line_measures(words: Words) -> dict[str, np.ndarray]:
     inked = np.diff(np.stack([totals(words.ink)[line_start], totals(words.ink)[line_end]]), axis=0)[0] > 0
     line_start, line_end = line_start[inked], line_end[inked]
     line_text = np.searchsorted(bounds, line_start, "right") - 1
-    _, before = _recurring(words.span_hash(line_start, line_end) ^ own[line_text])
+    keys = words.span_hash(line_start, line_end) ^ own[line_text]
+    again, _ = _recurring(keys)
+    # Unequal lines can be written to share that hash, so those that seem to recur are hashed anew.
+    keys[again] = strong_hash(data, line_start[again], line_end[again]) ^ own[line_text[again]]
+    before = np.zeros(len(keys), bool)
+    before[again] = _recurring(keys[again])[1]
 
     at, grams = words.grams(REPEAT_WINDOW)
-    again, _ = _recurring(grams ^ own[words.text_of[at]])
+    text = own[words.text_of[at]]
+    again, _ = _recurring(grams ^ text)
+    at, text = at[again], text[again]
+    used = np.flatnonzero(_covered(at, REPEAT_WINDOW, len(words.start)))
+    exact = np.zeros(len(words.start), np.uint64)
+    exact[used] = strong_hash(data, words.start[used], words.end[used])
+    again, _ = _recurring(words.gram_hash(exact[at[:, None] + np.arange(REPEAT_WINDOW)]) ^ text)
     repeated = _covered(at[again], REPEAT_WINDOW, len(words.start))
     return {
         "n_words": words.counts,
@@ -152,7 +171,7 @@ def judge_documents(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines, in the columns of ``docs``."""
     # The row travels as one column, so its names cannot clash with the measures.
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
+    whole = docs.select(pack(docs), "text")
     kept = judge_documents(whole, carry=("_row",)).where("kept")
     changed = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text")}
     return kept.select(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.joins import broadcast_if_bounded
+from eodlake.llm.rows import pack, unpack
 from eodlake.session import materialize
 
 # Contents with findings, 64 characters each, that are sent to every task at most; beyond it the join shuffles.
@@ -165,4 +166,6 @@ def keep_without_secrets(docs: DataFrame, ledger_path: str, rules: Sequence[Rule
     """The documents in whose text no rule finds a secret."""
     scan_new_contents(docs, ledger_path, rules=rules)
     found = findings(docs.sparkSession, ledger_path, rules).select(F.col("content").alias("_content"))
-    return docs.join(broadcast_if_bounded(found, FINDINGS_MAX), content_key(F.col("text")) == F.col("_content"), "left_anti")
+    keyed = docs.select(pack(docs), content_key(F.col("text")).alias("_key"))
+    kept = keyed.join(broadcast_if_bounded(found, FINDINGS_MAX), F.col("_key") == F.col("_content"), "left_anti")
+    return kept.select(*unpack(docs))

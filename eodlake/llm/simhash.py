@@ -26,7 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.functions.joins import broadcast_if_bounded
 from eodlake.llm.components import connected_components
+from eodlake.llm.rows import pack, unpack
 from eodlake.llm.words import Words, chunks, totals
 from eodlake.session import materialize
 
@@ -36,6 +38,8 @@ MIN_MATCHES = 8 - MAX_DISTANCE
 HASH_SEED = 42
 # Entries up to this size are compared pair by pair.
 SMALL_ENTRY = 16
+# Entries beyond this size are dealt out by one more byte, and the number of them sent to every task at most.
+CROWDED_ENTRY, CROWDED_MAX = 4096, 1_000_000
 
 
 def index_positions() -> list[tuple[int, int, int]]:
@@ -181,11 +185,27 @@ def _link_rows(max_distance: int):
     return run
 
 
+def _split_crowded(entries: DataFrame) -> DataFrame:
+    """The entries with crowded ones split by the byte at each further position.
+
+    Near fingerprints agree in at least one position more than the three of their entry, so they meet again.
+    """
+    crowded = materialize(entries.groupBy("key").count().where(F.col("count") > CROWDED_ENTRY).select("key"), "crowded-entries")
+    if crowded.isEmpty():
+        return entries
+    further = F.array(*[F.array(*[F.lit(p) for p in range(8) if p not in triple]) for triple in index_positions()])
+    byte = lambda p: F.call_function("shiftrightunsigned", F.col("fingerprint"), 8 * p).bitwiseAND(255)
+    finer = F.transform(F.get(further, F.shiftrightunsigned("key", 24).cast("int")), lambda p: F.xxhash64("key", p, byte(p)))
+    crowded = broadcast_if_bounded(crowded, CROWDED_MAX)
+    split = entries.join(crowded, "key").select(F.explode(finer).alias("key"), "fingerprint")
+    return entries.join(crowded, "key", "left_anti").unionByName(split)
+
+
 def fingerprint_components(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(node, component) of every fingerprint that has a near one, for a table of distinct fingerprints."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the byte index finds distances up to {MAX_DISTANCE}")
-    entries = prints.select(F.explode(_entry_keys(F.col("fingerprint"))).alias("key"), "fingerprint")
+    entries = _split_crowded(prints.select(F.explode(_entry_keys(F.col("fingerprint"))).alias("key"), "fingerprint"))
     entries = entries.repartition("key").sortWithinPartitions("key")
     return connected_components(entries.mapInArrow(_link_rows(max_distance), "a long, b long"))
 
@@ -219,6 +239,6 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     kept = kept.groupBy("_id", F.when(F.col("doc_id").isNull(), F.col("_text_key")).alias("_own")).agg(
         F.min("_text_key").alias("_text_key")
     )
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text_key": F.xxhash64("text")})
+    keyed = docs.select(pack(docs), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_text_key"))
     found = keyed.join(kept.drop("_own"), ["_id", "_text_key"], "left_semi")
-    return found.dropDuplicates(["_id", "_text_key"]).select(*docs.columns)
+    return found.dropDuplicates(["_id", "_text_key"]).select(*unpack(docs))
