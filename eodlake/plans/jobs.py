@@ -211,9 +211,12 @@ def preset_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staging and mart tables over a materialized staging layer and panel, so checks scan each once."""
-    clean = materialize(clean_bars(spark, data_dir), "checked-clean")
-    return ft.layer_tables(clean, panel=materialize(ft.feature_panel(clean), "checked-panel"))
+    """Staging and mart tables over a materialized staging layer.
+
+    The panel behind the marts is left unwritten: a check of keys and closes needs no indicator, so their windows are
+    pruned from its plan, and what remains is a narrow scan of the staging layer.
+    """
+    return ft.layer_tables(materialize(clean_bars(spark, data_dir), "checked-clean"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
