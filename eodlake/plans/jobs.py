@@ -21,7 +21,7 @@ from eodlake.operators import quality as qa
 from eodlake.operators import reconcile, run_log
 from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
-from eodlake.operators import backfill, track_record, versions
+from eodlake.operators import backfill, paper_trades as trades, track_record, versions
 from eodlake.plans import ingest_runs, refresh
 from eodlake.session import materialize, run_dir
 from eodlake.streaming import feed_refresh, response_ingest
@@ -207,6 +207,15 @@ def preset_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_record.preset_track_record(bar_versions(spark, data_dir))
 
 
+def paper_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep preset's matches as paper trades with their outcomes, written as a signal log."""
+    clean = materialize(clean_bars(spark, data_dir), "traded-bars")
+    matches = sc.sweep_preset_all_dates(ft.daily_features(clean))
+    target = run_dir(spark, "signal-log")
+    trades.paper_trades(matches, clean, ig.universe_symbols(read_universe_sheet(spark, data_dir))).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # ----------------------------------------------------------------------------------------- quality
 
 
