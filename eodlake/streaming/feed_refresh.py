@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.operators import feed as fd
-from eodlake.plans.refresh import new_table_buckets, restate
-from eodlake.sources.feature_store import apply_changes, finish_changes, read_features, stored_buckets
+from eodlake.plans.refresh import bring_up_to_date
+from eodlake.sources.feature_store import read_features
 from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
 from eodlake.session import discarding_intermediates, materialize
 from eodlake.sources.raw_store import RawTable
@@ -39,12 +39,7 @@ def apply_feed_batch(
     if folded.isEmpty():
         return
     raw.merge(folded)
-    features_path = f"{target}/features"
-    finish_changes(spark, features_path)
-    old = read_features(spark, features_path, with_partitions=True)
-    buckets = stored_buckets(spark, features_path)
-    changes = materialize(restate(spark, raw.read(), old, folded.select(*PRICE_KEY), benchmark, buckets), "restated")
-    apply_changes(spark, features_path, changes, new_table_buckets(raw.read()))
+    bring_up_to_date(spark, raw.read(), target, folded.select(*PRICE_KEY), benchmark)
 
 
 def start_feed_refresh(
