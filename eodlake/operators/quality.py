@@ -1,8 +1,8 @@
 """Data-quality checks over the staging layer and the marts.
 
 A check yields violating rows (or a violation count) and passes when there are none. The gate runs
-all 27 checks and allows publishing only when every count is zero. Counting uses one aggregation
-per table, so each layer is scanned once however many columns are checked.
+all 27 checks and allows publishing only when every count is zero. New layers are counted while they are
+written; over existing tables, one aggregation per table serves all its columns.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eodlake.schema import BENCHMARK_TICKER, PRICE_KEY
@@ -68,20 +68,43 @@ def invalid_ohlcv(clean: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFr
     return clean.where(impossible_values(benchmark))
 
 
+def write_counting(table: DataFrame, table_name: str, path: str, benchmark: str = BENCHMARK_TICKER) -> dict[str, int]:
+    """Write a layer table and return its row count and the violations of its row checks, counted on the way.
+
+    The result has ``rows``, one entry per column of NOT_NULL_CHECKS, and OHLCV_CHECK for the staging layer.
+    """
+    counts = [F.count(F.lit(1)).alias("rows")]
+    counts += [F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_CHECKS[table_name]]
+    if table_name == "clean_bars":
+        counts.append(F.count_if(impossible_values(benchmark)).alias(OHLCV_CHECK))
+    seen = Observation(table_name)
+    table.observe(seen, *counts).write.parquet(path)
+    return seen.get
+
+
+def gate_from_counts(clean: DataFrame, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """The 27 checks from the counts of ``write_counting`` per table; only repeated keys need another look at the data."""
+    found = [(f"not_null_{name}_{column}", counts[name][column]) for name, columns in NOT_NULL_CHECKS.items() for column in columns]
+    found.append((OHLCV_CHECK, counts["clean_bars"][OHLCV_CHECK]))
+    counted = clean.sparkSession.createDataFrame(found, "check_name string, violations bigint")
+    return counted.unionByName(_repeated_keys(clean)).withColumn("passed", F.col("violations") == 0)
+
+
+def _repeated_keys(clean: DataFrame) -> DataFrame:
+    return duplicate_keys(clean).agg(F.count(F.lit(1)).alias("violations")).select(F.lit(DUPLICATE_CHECK).alias("check_name"), "violations")
+
+
 def quality_gate(layers: Mapping[str, DataFrame], benchmark: str = BENCHMARK_TICKER) -> DataFrame:
-    """All 27 checks as rows of check_name, violations, passed."""
+    """All 27 checks over existing tables as rows of check_name, violations, passed."""
     not_null = check_not_null(layers).select(
         F.concat(F.lit("not_null_"), F.col("table_name"), F.lit("_"), F.col("column_name")).alias("check_name"),
         "violations",
     )
     clean = layers["clean_bars"]
-    dupes = duplicate_keys(clean).agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(DUPLICATE_CHECK).alias("check_name"), "violations"
-    )
     ohlcv = invalid_ohlcv(clean, benchmark).agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(OHLCV_CHECK).alias("check_name"), "violations"
     )
-    return not_null.unionByName(dupes).unionByName(ohlcv).withColumn("passed", F.col("violations") == 0)
+    return not_null.unionByName(_repeated_keys(clean)).unionByName(ohlcv).withColumn("passed", F.col("violations") == 0)
 
 
 # Reference SQL (DuckDB) of the OHLCV check, over a ``clean`` relation defined by the caller.

@@ -59,7 +59,7 @@ def found(trades):
     return {(r["ticker"], r["trade_date"]): tuple(r)[2:] for r in trades.collect()}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_signal_log_equals_a_walk_over_the_bars(spark, data_root, folder):
     source = os.path.join(data_root, folder)
     log = jobs.paper_trades(spark, source)

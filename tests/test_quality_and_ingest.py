@@ -42,6 +42,18 @@ def test_gate_counts_27_checks(spark):
     assert gate["no_duplicate_ticker_trade_date"]["passed"]
 
 
+def test_counts_taken_while_writing_equal_those_of_the_written_tables(spark, scratch):
+    from eodlake.operators import features as ft
+
+    dirty = raw_frame(spark, DIRTY)
+    for number, clean in enumerate((dirty, dirty.limit(0))):
+        layers = ft.layer_tables(clean, "INDEX")
+        counts = {name: qa.write_counting(table, name, f"{scratch}/{number}/{name}", "INDEX") for name, table in layers.items()}
+        written = {name: spark.read.parquet(f"{scratch}/{number}/{name}") for name in layers}
+        assert sorted(qa.gate_from_counts(clean, counts).collect()) == sorted(qa.quality_gate(written, "INDEX").collect())
+        assert {name: found["rows"] for name, found in counts.items()} == {name: table.count() for name, table in written.items()}
+
+
 def ingest_inputs(spark):
     # Invented universe rows: padded, unknown and empty symbols.
     sheet = spark.createDataFrame(
