@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from eodlake.schema import BENCHMARK_TICKER, PRICE_KEY
@@ -52,6 +52,13 @@ def duplicate_keys(df: DataFrame, key: Sequence[str] = tuple(PRICE_KEY)) -> Data
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
+def repeats_first_time() -> Column:
+    """True on the second row of every key, for counting repeated keys where bars lie in each ticker's order anyway."""
+    bars = Window.partitionBy("ticker").orderBy("trade_date")
+    one, two = (F.coalesce(F.lag("trade_date", n).over(bars) == F.col("trade_date"), F.lit(False)) for n in (1, 2))
+    return one & ~two
+
+
 def impossible_values(benchmark: str = BENCHMARK_TICKER) -> Column:
     """A stock bar with a non-positive price, negative volume or a high below the low."""
     c = F.col
@@ -78,16 +85,24 @@ def write_counting(table: DataFrame, table_name: str, path: str, benchmark: str
     if table_name == "clean_bars":
         counts.append(F.count_if(impossible_values(benchmark)).alias(OHLCV_CHECK))
     seen = Observation(table_name)
-    table.observe(seen, *counts).write.parquet(path)
+    table.observe(seen, *counts).write.option("compression", "zstd").parquet(path)
     return seen.get
 
 
 def gate_from_counts(clean: DataFrame, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
-    """The 27 checks from the counts of ``write_counting`` per table; only repeated keys need another look at the data."""
+    """The 27 checks from the counts of ``write_counting`` per table.
+
+    Repeated keys are looked for in ``clean`` unless the counts of the staging layer have them.
+    """
     found = [(f"not_null_{name}_{column}", counts[name][column]) for name, columns in NOT_NULL_CHECKS.items() for column in columns]
     found.append((OHLCV_CHECK, counts["clean_bars"][OHLCV_CHECK]))
+    repeated = counts["clean_bars"].get(DUPLICATE_CHECK)
+    if repeated is not None:
+        found.append((DUPLICATE_CHECK, repeated))
     counted = clean.sparkSession.createDataFrame(found, "check_name string, violations bigint")
-    return counted.unionByName(_repeated_keys(clean)).withColumn("passed", F.col("violations") == 0)
+    if repeated is None:
+        counted = counted.unionByName(_repeated_keys(clean))
+    return counted.withColumn("passed", F.col("violations") == 0)
 
 
 def _repeated_keys(clean: DataFrame) -> DataFrame:

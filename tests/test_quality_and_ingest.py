@@ -54,6 +54,21 @@ def test_counts_taken_while_writing_equal_those_of_the_written_tables(spark, scr
         assert {name: found["rows"] for name, found in counts.items()} == {name: table.count() for name, table in written.items()}
 
 
+def test_repeated_keys_are_counted_while_the_panel_is_written(spark, scratch):
+    from eodlake.operators import features as ft
+    from eodlake.plans import refresh
+
+    # Invented bars: one key comes twice, one three times.
+    days = ["2024-01-02", "2024-01-03", "2024-01-03", "2024-01-04", "2024-01-05", "2024-01-05", "2024-01-05"]
+    clean = raw_frame(spark, [("AAA", d, 10, 12, 9, 11, 100) for d in days] + [("BBB", "2024-01-05", 10, 12, 9, 11, 100)])
+    assert refresh.write_panel(clean, f"{scratch}/panel") == {qa.DUPLICATE_CHECK: 2} and qa.duplicate_keys(clean).count() == 2
+    once = clean.dropDuplicates(["ticker", "trade_date"])
+    assert refresh.write_panel(once, f"{scratch}/once") == {qa.DUPLICATE_CHECK: 0}
+    expected = ft.layer_tables(once, "INDEX")
+    for name, table in ft.layer_tables(once, "INDEX", ft.with_relative_strength(refresh.read_panel(spark, f"{scratch}/once"), "INDEX")).items():
+        assert table.schema == expected[name].schema and sorted(map(str, table.collect())) == sorted(map(str, expected[name].collect()))
+
+
 def ingest_inputs(spark):
     # Invented universe rows: padded, unknown and empty symbols.
     sheet = spark.createDataFrame(
