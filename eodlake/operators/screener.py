@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.joins import broadcast_if_bounded_by
 from eodlake.operators.market import as_of
-from eodlake.operators.ranking import rank_within
+from eodlake.operators.ranking import rank_tickers_within, rank_within
 from eodlake.schema import BENCHMARK_TICKER, FEATURE_COLUMNS, LEVEL
 from eodlake.session import materialize
 
@@ -142,7 +142,7 @@ def screen_all_dates(features: DataFrame, bounds: ScreenBounds = ScreenBounds(),
 def default_screen_all_dates(features: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """Default screen membership on every date, ranked by relative strength within each date."""
     kept = screen_all_dates(features, ScreenBounds(), benchmark)
-    return rank_within(kept, ["trade_date"], by_strength())
+    return rank_tickers_within(kept, ["trade_date"], by_strength())
 
 
 def sweep_preset_all_dates(features: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:

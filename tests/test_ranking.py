@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eodlake.operators.ranking import rank_within, top_k_within
+from eodlake.operators.ranking import rank_tickers_within, rank_within, top_k_within
 
 
 def frame(spark):
@@ -40,3 +40,12 @@ def test_top_k_per_group(spark):
     for r in top:
         sizes[r["grp"]] = sizes.get(r["grp"], 0) + 1
     assert sizes == {"hot": 3, "a": 3, "b": 1, "c": 3}
+
+
+def test_tickers_are_ranked_in_one_shuffle(spark):
+    df = frame(spark)
+    order = [F.col("v").desc_nulls_last(), F.col("ticker").asc()]
+    ranked = rank_tickers_within(df, ["grp"], order)
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+    spread = rank_within(df, ["grp"], order)
+    assert ranked.exceptAll(spread).count() == 0 and spread.exceptAll(ranked).count() == 0
