@@ -222,8 +222,8 @@ def saved_screen_results(features: DataFrame, screens: DataFrame, benchmark: str
         & (col("vol_ratio") >= col("lo_vol_ratio"))
         & (~col("outperformers_only") | outperforming())
     )
-    ranked = rank_within(kept, ["screen_id"], by_strength())
-    return ranked.select("screen_id", "trade_date", "ticker", "relative_strength_20d", "rank")
+    found = kept.select("screen_id", "trade_date", "ticker", "relative_strength_20d")
+    return rank_tickers_within(found, ["screen_id"], by_strength())
 
 
 # Display labels of the on-screen screener table, in display order (the benchmark's return is
