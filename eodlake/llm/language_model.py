@@ -34,30 +34,39 @@ from pyspark.sql import functions as F
 from eodlake.llm.words import Words, chunks, totals
 from eodlake.session import materialize
 
-OWN_CLASSES = 48
-ENDINGS = 80
-CLASSES = OWN_CLASSES + ENDINGS
+# Classes of one word each, and of the words with some endings.
+OWN_CLASSES, ENDING_CLASSES = 48, 160
+CLASSES = OWN_CLASSES + ENDING_CLASSES
+# Endings told apart; a class takes those of about equally many words.
+ENDINGS = 256
 HIDDEN = 32
 HEAD_WORDS = 1 << 18
 LEARNED_WORDS = 1 << 15
 ROUNDS = 2
-TRAIN_LANES, TRAIN_WINDOW = 32, 16
-LANES, WINDOW = 256, 64
+LANES = 256
+TRAIN_WINDOW, WINDOW = 32, 64
+# Lanes in a training step: few at first, then one more for every so many tokens learned from.
+FIRST_LANES, TOKENS_A_LANE = 8, 1 << 11
 RATE = 0.01
 WORD_RATE = 0.1
 CHUNK = 1 << 21
 # Word probabilities held at once, and weights in a row of a trained replica.
-CELLS = 1 << 21
+CELLS = 1 << 19
+# Tokens whose classes are predicted at once.
+PIECE = 1 << 10
+# The least probability of a class or of a word in it.
+LEAST = np.float32(1e-30)
 BLOCK = 1 << 14
 
 # The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
+_CLOSING = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
+# Three gates: how much of the state stays, how much of it the new one reads, and the new one.
 _SHAPES = {
-    "class": (CLASSES, 3 * HIDDEN),
-    "enter": (HIDDEN, 3 * HIDDEN),
-    "state": (HIDDEN, 3 * HIDDEN),
-    "out": (HIDDEN, CLASSES),
-    "bias": (1, CLASSES),
+    "class": (3, CLASSES, HIDDEN),
+    "enter": (3, HIDDEN, HIDDEN),
+    "state": (3, HIDDEN, HIDDEN),
+    "out": (HIDDEN + 1, CLASSES),
 }
 
 
@@ -65,7 +74,7 @@ class Vocabulary(NamedTuple):
     """The most frequent words with their counts and slots, sorted by hash, and the slots of each class.
 
     ``first[c]:first[c + 1]`` are the slots of class c, the last one for its rare words; ``rare_log`` is how often
-    those occur.
+    those occur. ``class_of`` is the class of each ending.
     """
 
     words: np.ndarray
@@ -73,6 +82,7 @@ class Vocabulary(NamedTuple):
     slots: np.ndarray
     first: np.ndarray
     rare_log: np.ndarray
+    class_of: np.ndarray
 
     @property
     def classes(self) -> np.ndarray:
@@ -81,13 +91,13 @@ class Vocabulary(NamedTuple):
 
 
 def endings(words: Words) -> np.ndarray:
-    """The class of each word by its last letters and whether punctuation follows them."""
+    """The ending of each word: a hash of its last letters and whether punctuation follows them."""
     last = words.end - 1
-    closed = np.isin(words.data[last], np.frombuffer(b".,;:!?", np.uint8)) & (last > words.start)
+    closed = _CLOSING[words.data[last]] & (last > words.start)
     last = last - closed
     pair = words.data[last].astype(np.uint32) * np.uint32(257) + words.data[np.maximum(last - 1, words.start)]
     spread = (pair * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    return OWN_CLASSES + np.where(closed, spread % (ENDINGS // 4), ENDINGS // 4 + spread % (3 * ENDINGS // 4)).astype(np.int64)
+    return np.where(closed, spread % (ENDINGS // 4), ENDINGS // 4 + spread % (3 * ENDINGS // 4)).astype(np.int64)
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +107,7 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(
                 {
                     "word": np.append(found, END).view(np.int64),
-                    "class": np.append(endings(words)[first], 0),
+                    "ending": np.append(endings(words)[first], 0),
                     "n": np.append(counts, len(words.bounds) - 1),
                 }
             )
@@ -110,66 +120,96 @@ def start_weights(class_share: np.ndarray, slot_counts: np.ndarray) -> dict[str,
     """Small random weights, and output biases at the frequencies of the classes and of the words in them."""
     source = np.random.default_rng(7)
     weights = {k: (source.standard_normal(s) * 0.1).astype(np.float32) for k, s in _SHAPES.items()}
-    weights["bias"] = np.log(class_share[None, :]).astype(np.float32)
     weights["out"] *= 0.1
+    # The last row and the last column are biases.
+    weights["out"][-1] = np.log(class_share)
     weights["embed"] = np.zeros((len(slot_counts), HIDDEN), np.float32)
-    # The last column is the bias.
     weights["within"] = np.zeros((len(slot_counts), HIDDEN + 1), np.float32)
     weights["within"][:, -1] = np.log(slot_counts)
     return weights
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def word_inputs(weights: dict, classes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """What the gates read of each word: (gates, words, HIDDEN)."""
+    return weights["class"][:, classes[slots]] + weights["embed"][slots] @ weights["enter"]
 
 
-def forward(weights: dict, classes: np.ndarray, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """States after each step of a window (steps, lanes); ``fresh`` clears the state. ``keep`` collects what the way back needs."""
-    given = weights["class"][classes[before]] + weights["embed"][before] @ weights["enter"]
-    states = np.empty((*before.shape, HIDDEN), np.float32)
-    live = (~fresh).astype(np.float32)[..., None]
-    for t in range(len(before)):
-        state = state * live[t]
-        mixed = state @ weights["state"]
-        gates = _sigmoid(given[t, :, : 2 * HIDDEN] + mixed[:, : 2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[t, :, 2 * HIDDEN :] + r * mixed[:, 2 * HIDDEN :])
-        if keep is not None:
-            keep.append((state, z, r, new, mixed[:, 2 * HIDDEN :]))
-        state = new + z * (state - new)
-        states[t] = state
-    return states
+class Steps(NamedTuple):
+    """What the way back through a window needs of each step: (steps, lanes, HIDDEN), the gates two of these."""
 
+    old: np.ndarray
+    gates: np.ndarray
+    inner: np.ndarray
+    new: np.ndarray
 
-def class_log_probability(weights: dict, states: np.ndarray) -> np.ndarray:
-    logits = states.reshape(-1, HIDDEN) @ weights["out"] + weights["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-
-def _by_class(first: np.ndarray, classes: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Positions of the targets of each class that has several slots, in pieces of bounded size, and its slots."""
-    own = classes[target]
-    order = np.argsort(own, kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(first) > 1)):
-        size = max(1, CELLS // int(first[c + 1] - first[c]))
-        for at in range(cuts[c], cuts[c + 1], size):
-            yield order[at : min(at + size, cuts[c + 1])], first[c], first[c + 1]
+def forward(weights: dict, given: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: Steps | None = None) -> np.ndarray:
+    """States after each step of a window (steps, lanes); ``fresh`` clears the state. ``keep`` is filled if given."""
+    states = np.empty(given.shape[1:], np.float32)
+    live, begins = (~fresh).astype(np.float32)[..., None], fresh.any(axis=1)
+    for t in range(len(states)):
+        if begins[t]:
+            state = state * live[t]
+        mixed = state @ weights["state"]
+        gates = np.add(mixed[:2], given[:2, t], out=keep and keep.gates[:, t])
+        # The logistic function.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        new = np.multiply(gates[1], mixed[2], out=keep and keep.new[t])
+        new += given[2, t]
+        np.tanh(new, out=new)
+        if keep:
+            keep.old[t], keep.inner[t] = state, mixed[2]
+        state = np.subtract(state, new, out=states[t])
+        state *= gates[0]
+        state += new
+    return states
 
 
-def _with_bias(states: np.ndarray) -> np.ndarray:
-    flat = states.reshape(-1, HIDDEN)
-    return np.concatenate([flat, np.ones((len(flat), 1), np.float32)], axis=1)
+def _softmax(inputs: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numerators and their sums."""
+    ones = np.ones(table.shape[1], np.float32)
+    chances = inputs @ table
+    np.exp(chances, out=chances)
+    total = chances @ ones
+    if not 1e-20 < total.min() <= total.max() < 1e30:
+        chances = inputs @ table
+        chances = np.exp(chances - chances.max(axis=1, keepdims=True))
+        total = chances @ ones
+    return chances, total
 
 
-def word_log_probability(weights: dict, first: np.ndarray, classes: np.ndarray, states: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-probability of each target slot within its class."""
-    found, inputs = np.zeros(len(target), np.float32), _with_bias(states)
-    for at, a, b in _by_class(first, classes, target):
-        logits = inputs[at] @ weights["within"][a:b].T
-        logits -= logits.max(axis=1, keepdims=True)
-        found[at] = logits[np.arange(len(at)), target[at] - a] - np.log(np.exp(logits).sum(axis=1))
+def _with_bias(states: np.ndarray) -> np.ndarray:
+    flat = np.ones((states.size // HIDDEN, HIDDEN + 1), np.float32)
+    flat[:, :-1] = states.reshape(-1, HIDDEN)
+    return flat
+
+
+def _by_class(first: np.ndarray, slots: np.ndarray) -> Iterator[tuple[slice, int, int]]:
+    """For ascending slots: where those of each class that has several slots lie, in pieces of bounded size, and its slots."""
+    cuts = np.searchsorted(slots, first)
+    for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(first) > 1)).tolist():
+        a, b = int(first[c]), int(first[c + 1])
+        size = max(1, CELLS // (b - a))
+        for at in range(int(cuts[c]), int(cuts[c + 1]), size):
+            yield slice(at, min(at + size, int(cuts[c + 1]))), a, b
+
+
+def log_probability(weights: dict, first: np.ndarray, classes: np.ndarray, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each target slot: that of its class and that of the slot within the class."""
+    order = np.argsort(target)
+    slots, inputs = target[order], _with_bias(states.take(order, axis=0))
+    own_class, chance, within = classes[slots], np.empty(len(slots), np.float32), np.ones(len(slots), np.float32)
+    for at in range(0, len(slots), PIECE):
+        chances, total = _softmax(inputs[at : at + PIECE], weights["out"])
+        chance[at : at + PIECE] = chances[np.arange(len(total)), own_class[at : at + PIECE]] / total
+    for own, a, b in _by_class(first, slots):
+        chances, total = _softmax(inputs[own], weights["within"][a:b].T)
+        within[own] = chances[np.arange(len(total)), slots[own] - a] / total
+    found = np.empty(len(slots), np.float32)
+    found[order] = np.log(np.maximum(chance, LEAST)) + np.log(np.maximum(within, LEAST))
     return found
 
 
@@ -179,78 +219,117 @@ def _learn_rows(table: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray
     table[rows] -= gradient * (WORD_RATE / np.sqrt(squares[rows]))[:, None]
 
 
-def _learn_within(weights: dict, squares: dict, first: np.ndarray, classes: np.ndarray, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _learn_within(weights: dict, squares: dict, first: np.ndarray, inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Learn the words within their classes; returns the gradient of the summed loss by the states."""
-    above, inputs = np.zeros((len(target), HIDDEN), np.float32), _with_bias(states)
-    for at, a, b in _by_class(first, classes, target):
-        own, rows = inputs[at], weights["within"][a:b]
-        error = own @ rows.T
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), target[at] - a] -= 1
-        above[at] = error @ rows[:, :-1]
-        _learn_rows(weights["within"], squares["within"], slice(a, b), error.T @ own)
-    return above
+    order = np.argsort(target)
+    slots, inputs, above = target[order], inputs.take(order, axis=0), np.zeros((len(target), HIDDEN), np.float32)
+    for own, a, b in _by_class(first, slots):
+        rows, read = weights["within"][a:b], inputs[own]
+        error, total = _softmax(read, rows.T)
+        error *= (1 / total)[:, None]
+        error[np.arange(len(total)), slots[own] - a] -= 1
+        above[own] = error @ rows[:, :-1]
+        _learn_rows(weights["within"], squares["within"], slice(a, b), error.T @ read)
+    found = np.empty_like(above)
+    found[order] = above
+    return found
 
 
 def gradients(
     weights: dict, squares: dict, first: np.ndarray, classes: np.ndarray, before: np.ndarray, target: np.ndarray, fresh: np.ndarray, valid: np.ndarray, state: np.ndarray
 ) -> tuple[dict, np.ndarray]:
     """Gradients of the mean loss of one window, truncated at its start, and the state after it; word tables learn at once."""
-    kept: list = []
-    states = forward(weights, classes, before, fresh, state, kept)
-    error = np.exp(class_log_probability(weights, states))
-    error[np.arange(len(error)), classes[target.ravel()]] -= 1
-    error *= valid.reshape(-1, 1) / max(1, valid.sum())
-    found = {"out": states.reshape(-1, HIDDEN).T @ error, "bias": error.sum(axis=0, keepdims=True), "state": np.zeros_like(weights["state"])}
-    within = _learn_within(weights, squares, first, classes, states, target.ravel()) / np.float32(max(1, valid.sum()))
-    above = (error @ weights["out"].T + within).reshape(states.shape)
-    given = np.empty((*before.shape, 3 * HIDDEN), np.float32)
-    back = np.zeros_like(state)
+    order = np.argsort(before, axis=None)
+    read = before.ravel()[order]
+    starts = np.flatnonzero(np.diff(read, prepend=-1))
+    rows, place = read[starts], np.empty(before.size, np.int64)
+    place[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(read)))
+    kept = Steps(*(np.empty((*size, *before.shape, HIDDEN), np.float32) for size in ((), (2,), (), ())))
+    states = forward(weights, word_inputs(weights, classes, rows).take(place.reshape(before.shape), axis=1), fresh, state, kept)
+    flat, wanted, there = _with_bias(states), target.ravel(), valid.ravel()
+    seen = np.float32(max(1, there.sum()))
+    found = {"out": np.zeros_like(weights["out"])}
+    above = np.empty((len(flat), HIDDEN), np.float32)
+    for at in range(0, len(flat), PIECE):
+        own = slice(at, at + PIECE)
+        error, total = _softmax(flat[own], weights["out"])
+        share = there[own] / seen
+        error *= (share / total)[:, None]
+        error[np.arange(len(total)), classes[wanted[own]]] -= share
+        found["out"] += flat[own].T @ error
+        above[own] = error @ weights["out"][:-1].T
+    above[there] += _learn_within(weights, squares, first, flat[there], wanted[there]) / seen
+    above = above.reshape(states.shape)
+    # How the parts of a step change with the state after it.
+    stay, read_old = kept.gates
+    by_new = (1 - stay) * (1 - kept.new * kept.new)
+    by_stay = (kept.old - kept.new) * stay * (1 - stay)
+    by_read = kept.inner * read_old * (1 - read_old)
+    given = np.empty((3, *states.shape), np.float32)
+    back, down, ends = np.zeros_like(state), weights["state"].transpose(0, 2, 1), fresh.any(axis=1)
     for t in range(len(before) - 1, -1, -1):
-        old, z, r, new, inner = kept[t]
-        back = back + above[t]
-        d_new = back * (1 - z) * (1 - new * new)
-        d_z, d_r = back * (old - new) * z * (1 - z), d_new * inner * r * (1 - r)
-        given[t] = np.concatenate([d_z, d_r, d_new], axis=1)
-        mixed = np.concatenate([d_z, d_r, d_new * r], axis=1)
-        found["state"] += old.T @ mixed
-        back = (back * z + mixed @ weights["state"].T) * ~fresh[t][:, None]
-    given, read = given.reshape(-1, 3 * HIDDEN), before.ravel()
-    chosen = np.zeros((CLASSES, before.size), np.float32)
-    chosen[classes[read], np.arange(before.size)] = 1
-    found["class"] = chosen @ given
-    found["enter"] = weights["embed"][read].T @ given
-    order = np.argsort(read, kind="stable")
-    rows, starts = np.unique(read[order], return_index=True)
-    embedded = (given @ weights["enter"].T)[order] * np.float32(valid.sum())
-    _learn_rows(weights["embed"], squares["embed"], rows, np.add.reduceat(embedded, starts, axis=0))
+        back += above[t]
+        d_stay, d_read, d_new = given[:, t]
+        np.multiply(back, by_stay[t], out=d_stay)
+        np.multiply(back, by_new[t], out=d_new)
+        np.multiply(d_new, by_read[t], out=d_read)
+        back *= stay[t]
+        back += d_stay @ down[0]
+        back += d_read @ down[1]
+        back += (d_new * read_old[t]) @ down[2]
+        if ends[t]:
+            back *= ~fresh[t][:, None]
+    old = kept.old.reshape(-1, HIDDEN).T
+    found["state"] = np.stack([old @ x.reshape(-1, HIDDEN) for x in (given[0], given[1], given[2] * read_old)])
+    # Slots are numbered class by class, so both words and classes lie together in the order of the slots.
+    given = given.reshape(3, -1, HIDDEN).take(order, axis=1)
+    kinds, begins = np.unique(classes[read], return_index=True)
+    found["class"] = np.zeros_like(weights["class"])
+    found["class"][:, kinds] = np.add.reduceat(given, begins, axis=1)
+    found["enter"] = weights["embed"].take(read, axis=0).T @ given
+    embedded = sum(given[k] @ weights["enter"][k].T for k in range(3))
+    _learn_rows(weights["embed"], squares["embed"], rows, np.add.reduceat(embedded, starts, axis=0) * seen)
     return found, states[-1]
 
 
 # Lanes
 
 
-def lanes(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lay sequences end to end in equally long lanes: token positions (steps, lanes), -1 where empty, and where one begins."""
-    width = int(max(1, min(most, sizes.sum() // max(1, sizes.max(initial=1)))))
+class Lanes(NamedTuple):
+    """Sequences laid end to end in lanes, the longest lane first.
+
+    ``tokens`` are token positions lane by lane, ``fresh`` tells where a sequence begins, and ``start`` and ``length``
+    say where each lane lies.
+    """
+
+    tokens: np.ndarray
+    fresh: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+
+def lanes(sizes: np.ndarray, most: int) -> Lanes:
+    """Deal sequences to at most ``most`` lanes, each to the shortest so far."""
     first = totals(sizes)
-    filled = [(0, lane) for lane in range(width)]
-    placed: list[list[int]] = [[] for _ in range(width)]
-    for text in np.argsort(-sizes, kind="stable").tolist():
-        length, lane = heapq.heappop(filled)
-        placed[lane].append(text)
-        heapq.heappush(filled, (length + int(sizes[text]), lane))
-    steps = max(length for length, _ in filled)
-    at = np.full((width, steps), -1, np.int64)
-    fresh = np.zeros((width, steps), bool)
-    for lane, own in enumerate(placed):
-        to = 0
-        for text in own:
-            at[lane, to : to + sizes[text]] = np.arange(first[text], first[text + 1])
-            fresh[lane, to] = True
-            to += int(sizes[text])
-    return np.ascontiguousarray(at.T), np.ascontiguousarray(fresh.T)
+    filled = [(0, lane) for lane in range(min(most, len(sizes)))]
+    lane_of = np.empty(len(sizes), np.int64)
+    by_size = np.argsort(-sizes, kind="stable")
+    for text in by_size.tolist():
+        length, lane = filled[0]
+        lane_of[text] = lane
+        heapq.heapreplace(filled, (length + int(sizes[text]), lane))
+    length = np.zeros(len(filled), np.int64)
+    for size, lane in filled:
+        length[lane] = size
+    rank = np.argsort(-length, kind="stable")
+    place = np.empty(len(rank), np.int64)
+    place[rank] = np.arange(len(rank))
+    order = by_size[np.argsort(place[lane_of[by_size]], kind="stable")]
+    begins = totals(sizes[order])
+    fresh = np.zeros(begins[-1], bool)
+    fresh[begins[:-1]] = True
+    moved = np.repeat(first[order] - begins[:-1], sizes[order])
+    return Lanes(np.arange(len(fresh)) + moved, fresh, totals(length[rank])[:-1], length[rank])
 
 
 class Tokens(NamedTuple):
@@ -264,10 +343,11 @@ class Tokens(NamedTuple):
 def tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Tokens, np.ndarray]:
     """The tokens of a batch, and their counts (-1 if the vocabulary lacks the word)."""
     words, slots, sizes = [], [], []
+    rarest = vocabulary.first[vocabulary.class_of + 1] - 1
     for _, chunk in chunks(texts, lower=True, size=CHUNK):
         ends = chunk.first[1:]
         words.append(np.insert(chunk.hash, ends, END))
-        slots.append(np.insert(vocabulary.first[endings(chunk) + 1] - 1, ends, 0))
+        slots.append(np.insert(rarest[endings(chunk)], ends, 0))
         sizes.append(chunk.counts + 1)
     flat = Tokens(*(np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((words, np.uint64), (slots, np.int64), (sizes, np.int64))))
     if not len(vocabulary.words):
@@ -277,13 +357,18 @@ def tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Tokens, np.ndarray]
     return flat._replace(slots=np.where(known, vocabulary.slots[at], flat.slots)), np.where(known, vocabulary.counts[at], -1)
 
 
-def _windows(flat: Tokens, most: int, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(positions, slot before, slot, fresh) of each window of the lanes."""
-    at, fresh = lanes(flat.sizes, most)
-    for begin in range(0, len(at), length):
-        place, new = at[begin : begin + length], fresh[begin : begin + length]
-        before = np.where(new | (place < 1), 0, flat.slots[place - 1])
-        yield place, before, np.where(place < 0, 0, flat.slots[place]), new
+def _windows(flat: Tokens, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(positions, slot before, slot, fresh, valid) of each window (steps, lanes) over the lanes that have tokens left."""
+    laid = lanes(flat.sizes, LANES)
+    slots = flat.slots[laid.tokens]
+    before = np.roll(slots, 1)
+    before[laid.fresh] = 0
+    for begin in range(0, int(laid.length.max(initial=0)), length):
+        active = int((laid.length > begin).sum())
+        step = np.arange(begin, min(begin + length, int(laid.length[0])))[:, None]
+        valid = step < laid.length[:active]
+        at = np.where(valid, laid.start[:active] + step, 0)
+        yield laid.tokens[at], before[at], slots[at], laid.fresh[at], valid
 
 
 def _train_rows(vocabulary, start, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,16 +382,20 @@ def _train_rows(vocabulary, start, batches: Iterator[pa.RecordBatch]) -> Iterato
     step = seen = 0
     for batch in batches:
         flat, _ = tokens(batch.column("text"), words)
-        state = None
-        for place, before, target, fresh in _windows(flat, TRAIN_LANES, TRAIN_WINDOW):
-            state = np.zeros((place.shape[1], HIDDEN), np.float32) if state is None else state
-            found, state = gradients(weights, moved, words.first, classes, before, target, fresh, place >= 0, state)
-            step, seen = step + 1, seen + int((place >= 0).sum())
-            for k, g in found.items():
-                g = np.clip(g, -0.5, 0.5)
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+        state = np.zeros((LANES, HIDDEN), np.float32)
+        for _, *window in _windows(flat, TRAIN_WINDOW):
+            width = window[0].shape[1]
+            together = FIRST_LANES + seen // TOKENS_A_LANE
+            for a in range(0, width, together):
+                own = slice(a, min(a + together, width))
+                before, target, fresh, valid = (x[:, own] for x in window)
+                found, state[own] = gradients(weights, moved, words.first, classes, before, target, fresh, valid, state[own])
+                step, seen = step + 1, seen + int(valid.sum())
+                for k, g in found.items():
+                    g = np.clip(g, -0.5, 0.5)
+                    mean[k] += 0.1 * (g - mean[k])
+                    square[k] += 0.01 * (g * g - square[k])
+                    weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
     if seen:
         flat_weights = np.concatenate([v.ravel() for v in weights.values()])
         blocks = [flat_weights[a : a + BLOCK].tobytes() for a in range(0, len(flat_weights), BLOCK)]
@@ -322,18 +411,16 @@ def _mean_rows(group: pd.DataFrame) -> pd.DataFrame:
 def _score_rows(vocabulary, weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words, net = Vocabulary(*vocabulary.value), weights.value
     classes = words.classes
+    given = word_inputs(net, classes, np.arange(len(classes)))
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         flat, counts = tokens(batch.column("_text"), words)
-        found = np.zeros(len(flat.words), np.float32)
-        state = None
-        for place, before, target, fresh in _windows(flat, LANES, WINDOW):
-            state = np.zeros((place.shape[1], HIDDEN), np.float32) if state is None else state
-            states = forward(net, classes, before, fresh, state)
+        found = np.empty(len(flat.words), np.float32)
+        state = np.zeros((LANES, HIDDEN), np.float32)
+        for place, before, target, fresh, valid in _windows(flat, WINDOW):
+            states = forward(net, given.take(before, axis=1), fresh, state[: place.shape[1]])
             state = states[-1]
-            chosen = class_log_probability(net, states)[np.arange(place.size), classes[target.ravel()]]
-            chosen += word_log_probability(net, words.first, classes, states, target.ravel())
-            found[place.ravel()[place.ravel() >= 0]] = chosen[place.ravel() >= 0]
+            found[place[valid]] = log_probability(net, words.first, classes, states[valid], target[valid])
         text = np.repeat(np.arange(len(flat.sizes)), flat.sizes)
         total = lambda x: np.bincount(text, x, minlength=len(flat.sizes))
         kind = classes[flat.slots]
@@ -367,21 +454,25 @@ def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.nda
         cut = row["step"]
     head = counted.where((step >= F.lit(float(cut))) | (F.col("word") == int(END))).toPandas()
     head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    classes = head["class"].to_numpy(np.int64).copy()
     is_end = head["word"].to_numpy(np.int64) == int(END)
-    frequent = np.flatnonzero(~is_end)[: OWN_CLASSES - 1]
+    ending, counts = head["ending"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
+    frequent, learned = np.split(np.flatnonzero(~is_end)[:LEARNED_WORDS], [OWN_CLASSES - 1])
+    # The other classes take whole endings, about equally many learned words each.
+    parts = np.bincount(ending[learned], minlength=ENDINGS) + 1e-6
+    class_of = OWN_CLASSES + ((np.cumsum(parts) - parts / 2) * ENDING_CLASSES / parts.sum()).astype(np.int64)
+    classes = class_of[ending]
     classes[frequent], classes[is_end] = np.arange(1, len(frequent) + 1), 0
     tokens_in, words_in = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counted.groupBy("class").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect():
-        tokens_in[row["class"]], words_in[row["class"]] = row["n"], row["words"]
-    counts, ending = head["n"].to_numpy(np.int64), head["class"].to_numpy(np.int64)
+    for row in counted.where(F.col("word") != int(END)).groupBy("ending").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect():
+        tokens_in[class_of[row["ending"]]] += row["n"]
+        words_in[class_of[row["ending"]]] += row["words"]
     # Words with classes of their own leave the class of their ending.
-    np.subtract.at(tokens_in, ending[frequent], counts[frequent])
-    np.subtract.at(words_in, ending[frequent], 1)
+    np.subtract.at(tokens_in, class_of[ending[frequent]], counts[frequent])
+    np.subtract.at(words_in, class_of[ending[frequent]], 1)
     tokens_in[classes[frequent]] = counts[frequent]
+    tokens_in[0] = counts[is_end].sum()
     share = (tokens_in + 0.5) / (tokens_in + 0.5).sum()
     # The next words get slots in their classes, before the one for the rare words.
-    learned = np.flatnonzero(~is_end)[OWN_CLASSES - 1 : LEARNED_WORDS]
     learned = learned[np.argsort(classes[learned], kind="stable")]
     np.subtract.at(tokens_in, classes[learned], counts[learned])
     np.subtract.at(words_in, classes[learned], 1)
@@ -395,7 +486,7 @@ def _vocabulary(counted: DataFrame, head_words: int) -> tuple[Vocabulary, np.nda
     slot_counts[slots[learned]] = counts[learned] + 0.5
     hashes = head["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], counts[order], slots[order], first, np.log10(rare)), share, slot_counts
+    return Vocabulary(hashes[order], counts[order], slots[order], first, np.log10(rare), class_of), share, slot_counts
 
 
 def _add_rare_words(scored: DataFrame, counted: DataFrame, train_tokens: int, train_words: int, carry: tuple[str, ...]) -> DataFrame:
@@ -430,7 +521,7 @@ def score_documents(
     """
     spark = docs.sparkSession
     training = training.select("text")
-    counted = training.mapInArrow(_count_rows, "word long, class long, n long").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
+    counted = training.mapInArrow(_count_rows, "word long, ending long, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     counted = materialize(counted, "word-counts")
     size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("word").alias("v")).first()
     vocabulary, class_share, slot_counts = _vocabulary(counted, head_words)
