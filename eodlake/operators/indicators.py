@@ -32,6 +32,8 @@ HIGH_PERIOD = 252
 
 # Most earlier clean bars any indicator of a bar reads (the 252-bar high).
 MAX_LOOKBACK = HIGH_PERIOD - 1
+# The same without that high (the 50-bar average).
+SHORT_LOOKBACK = LONG_AVERAGE - 1
 
 _SUM4 = DecimalType(20, 4)
 _VOLUME = DecimalType(19, 0)
@@ -159,8 +161,12 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
     running totals and the volatility frame; then frame sums as differences of running totals.
     Unused columns are pruned by the optimizer, so the single-indicator marts below reuse this
     plan without paying for the others.
+
+    ``clean`` may leave out bars that only the 252-bar high of a row reaches, if it gives the highest
+    of them in a column ``earlier_high``.
     """
     volume = F.col("volume").cast(_VOLUME)
+    earlier = [c for c in clean.columns if c == "earlier_high"]
     bars = clean.select(
         "ticker",
         "trade_date",
@@ -176,6 +182,7 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
         running_count(volume).alias("_volume_count"),
         *[c.alias(name) for name, c in block_maxima("high", HIGH_PERIOD).items()],
         period_return().alias("period_return_20d"),
+        *earlier,
     )
     prev, first = F.col("prev_close"), F.col("is_first_bar")
     ret = F.col("daily_return_pct")
@@ -183,7 +190,7 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
         {
             "daily_return_pct": daily_return_pct(prev),
             "true_range": true_range(prev, first),
-            "high_52w": trailing_max("high", HIGH_PERIOD),
+            "high_52w": F.greatest(trailing_max("high", HIGH_PERIOD), *earlier) if earlier else trailing_max("high", HIGH_PERIOD),
         }
     ).withColumns(
         {
@@ -205,7 +212,7 @@ def indicator_panel(clean: DataFrame) -> DataFrame:
     )
     return framed.withColumns({"vol_ratio": volume_ratio(), "pct_of_52w_high": pct_of_high()}).drop(
         "_close_total", "_close_count", "_volume_total", "_volume_count", "_gain_total", "_loss_total",
-        "_range_total", "_range_count", "_high_max_block", "_high_max_tail",
+        "_range_total", "_range_count", "_high_max_block", "_high_max_tail", *earlier,
     )
 
 

@@ -2,8 +2,9 @@
 
 Rebuilding the features once per day would cost days times bars. Most bars never change after their own day, so
 the days of a ticker fall into *spells* within which nothing late arrived: all days of a spell see the same history,
-only cut off at themselves. The windowed pass over the features runs once per spell, over its days and as
-many earlier bars as an indicator can reach, so the work is that of one rebuild plus a year of bars per late arrival.
+only cut off at themselves. The windowed pass over the features runs once per spell, over its days and the few bars
+before them that most indicators read. Only the 252-bar high reaches further back; it takes the highest of those older bars
+as a value. So the work is that of one rebuild plus 49 bars per late arrival.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from eodlake.operators import screener as sc
 from eodlake.operators.feed import staging_eligible
 from eodlake.operators.versions import VALUES
 from eodlake.schema import BENCHMARK_TICKER, FEATURE_COLUMNS, PRICE_KEY
-from eodlake.session import materialize
 
 # Bars after a match over which it is judged.
 HORIZON = 20
@@ -40,47 +40,57 @@ def closing_versions(versions: DataFrame) -> DataFrame:
     ).where("known < replaced")
 
 
-def spells(closing: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
-    """(ticker, begins, ends, reach): the stretches of days between late arrivals of a ticker.
+def _late_days(bars: Column) -> Column:
+    """The days on which a ticker's past changed, in order, after a first day before all others."""
+    came = F.transform(F.filter(bars, lambda bar: bar["known"] > bar["trade_date"]), lambda bar: bar["known"])
+    gone = F.transform(F.filter(bars, lambda bar: bar["replaced"] < F.lit(_LAST_DAY)), lambda bar: bar["replaced"])
+    return F.sort_array(F.array_distinct(F.concat(F.array(F.lit(_FIRST_DAY)), came, gone)))
 
-    ``reach`` is a date from which on the history holds all bars that an indicator reads on the first day: bars that
-    are fit for indicators and never change are counted back, for they are part of every history.
+
+def _peaks(bars: Column) -> Column:
+    """The running maxima of ``high``: for each new one, after how many bars it is reached."""
+    none = F.struct(F.lit(0).alias("n"), F.array().cast("array<struct<n:int,high:decimal(12,4)>>").alias("peaks"))
+
+    def add(so_far: Column, bar: Column) -> Column:
+        n, peaks = so_far["n"] + 1, so_far["peaks"]
+        is_peak = bar["high"] > F.coalesce(F.get(peaks, F.size(peaks) - 1)["high"], bar["high"] - 1)
+        return F.struct(n.alias("n"), F.when(is_peak, F.array_append(peaks, F.struct(n.alias("n"), bar["high"].alias("high")))).otherwise(peaks).alias("peaks"))
+
+    return F.aggregate(bars, none, add, lambda found: found["peaks"])
+
+
+def histories(closing: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
+    """The bars that each spell of a ticker saw: its own days and as many earlier ones as most indicators read.
+
+    ``ticker`` is (ticker, begins, ends). ``earlier_high`` is the highest price of the older bars that the 252-bar high of
+    a row still covers. A ticker's versions are brought together in one row, which the trading calendar bounds.
     """
-    steady = (F.col("known") == F.col("trade_date")) & (F.col("replaced") == F.lit(_LAST_DAY)) & staging_eligible(closing, benchmark)
-    in_order = Window.partitionBy("ticker").orderBy("day")
-    # What replaces a version arrives late itself, so late arrivals are all that ends a spell.
-    days = closing.select("ticker", F.col("trade_date").alias("day"), F.coalesce(steady, F.lit(False)).cast("int").alias("steady"), F.lit(False).alias("late"))
-    late = closing.where("known > trade_date").select("ticker", F.col("known").alias("day"), F.lit(0).alias("steady"), F.lit(True).alias("late"))
-    counted = (
-        days.unionByName(late)
-        .groupBy("ticker", "day")
-        .agg(F.max("steady").alias("steady"), F.bool_or("late").alias("late"))
-        .withColumn("bars", F.sum("steady").over(in_order))
-    )
-    starts = counted.where("late").select("ticker", F.col("day").alias("begins"), "bars")
-    starts = starts.unionByName(counted.select("ticker").distinct().select("ticker", F.lit(_FIRST_DAY).alias("begins"), F.lit(0).cast("long").alias("bars")))
-    reached = counted.where("steady = 1").select("ticker", F.col("bars").alias("_bar"), F.col("day").alias("reach"))
-    return (
-        starts.withColumns({"ends": F.lead("begins", 1, _LAST_DAY).over(Window.partitionBy("ticker").orderBy("begins")), "_bar": F.col("bars") - ind.MAX_LOOKBACK})
-        .join(reached, ["ticker", "_bar"], "left")
-        .select("ticker", "begins", "ends", F.coalesce("reach", F.lit(_FIRST_DAY)).alias("reach"))
-    )
+    bar = F.struct("trade_date", "known", "replaced", "high", "low", "close", "volume")
+    latest_first = F.sort_array(F.collect_list(bar), asc=False)
+    tickers = closing.where(staging_eligible(closing, benchmark)).groupBy("ticker").agg(latest_first.alias("_all"))
+    # The arrays are never empty; plain ``posexplode`` would compute them a second time to test that.
+    days = tickers.withColumn("_late", _late_days(F.col("_all"))).select("*", F.posexplode_outer("_late").alias("_n", "begins"))
+    begins, ends = F.col("begins"), F.coalesce(F.get("_late", F.col("_n") + 1), F.lit(_LAST_DAY))
+    spells = days.select("ticker", "begins", ends.alias("ends"), "_all")
+    seen = spells.withColumn("_all", F.filter("_all", lambda b: (b["known"] < F.col("ends")) & (b["replaced"] > begins)))
+    own = F.size(F.filter("_all", lambda b: b["trade_date"] >= begins))
+    counted = seen.select(F.struct("ticker", "begins", "ends").alias("ticker"), "_all", own.alias("_own"))
+    kept = F.col("_own") + ind.SHORT_LOOKBACK
+    older = F.slice("_all", kept + 1, F.lit(ind.MAX_LOOKBACK - ind.SHORT_LOOKBACK))
+    bars = F.when(F.col("_own") > 0, F.slice("_all", F.lit(1), kept))
+    cut = counted.select("ticker", F.least(F.size("_all"), kept).alias("_size"), _peaks(older).alias("_peaks"), bars.alias("_bars"))
+    rows = cut.select("ticker", "_size", "_peaks", F.posexplode_outer("_bars").alias("_n", "_bar")).where("_bar is not null")
+    # A row's high covers itself, the rows before it, and as many older bars as are left of its period.
+    left = F.lit(ind.HIGH_PERIOD) - (F.col("_size") - F.col("_n"))
+    highest = F.try_element_at(F.filter("_peaks", lambda peak: peak["n"] <= left), F.lit(-1))["high"]
+    return rows.select("ticker", "_bar.*", highest.alias("earlier_high")).drop("known", "replaced")
 
 
 def features_as_known(versions: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """The feature rows of every date as a rebuild at the end of that date would have given them."""
-    closing = materialize(closing_versions(versions), "closing-versions")
-    spell = spells(closing, benchmark).withColumnRenamed("ticker", "_ticker")
-    seen = (
-        (F.col("ticker") == F.col("_ticker"))
-        & (F.col("known") < F.col("ends"))
-        & (F.col("replaced") > F.col("begins"))
-        & (F.col("trade_date") >= F.col("reach"))
-    )
-    history = closing.where(staging_eligible(closing, benchmark)).join(spell, seen)
     # One history per ticker and spell takes the place of a ticker in the indicators' windows.
-    panel = ind.indicator_panel(history.withColumn("ticker", F.struct("ticker", "begins", "ends")))
-    own_days = panel.where((F.col("trade_date") >= F.col("ticker.begins")) & (F.col("trade_date") < F.col("ticker.ends")))
+    panel = ind.indicator_panel(histories(closing_versions(versions), benchmark))
+    own_days = panel.where(F.col("trade_date") >= F.col("ticker.begins"))
     return ft.with_relative_strength(own_days.withColumn("ticker", F.col("ticker.ticker")), benchmark).select(FEATURE_COLUMNS)
 
 
@@ -89,30 +99,19 @@ def outcomes(matches: DataFrame, features: DataFrame, horizon: int = HORIZON) ->
 
     A match may have lost its own row since; rows are counted from its date, not from its row.
     """
-    in_order = Window.partitionBy("ticker").orderBy("trade_date")
-    later = materialize(
-        features.select(
-            "ticker", "trade_date", F.row_number().over(in_order).alias("_row"), "stock_20d_return", "benchmark_20d_return", "relative_strength_20d"
-        ),
-        "later-returns",
-    )
-    matches = matches.withColumn("_match", F.struct(*matches.columns))
-    both = matches.select(*PRICE_KEY, "_match", F.lit(None).cast("int").alias("_row")).unionByName(
-        later.select(*PRICE_KEY, F.lit(None).cast(matches.schema["_match"].dataType).alias("_match"), "_row")
-    )
-    up_to_date = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = both.withColumn("_exit", F.coalesce(F.max("_row").over(up_to_date), F.lit(0)) + horizon).where("_match is not null")
-    exits = later.select(
-        "ticker",
-        F.col("_row").alias("_exit"),
+    found = F.struct(
         F.col("trade_date").alias("exit_date"),
         F.col("stock_20d_return").alias("next_20d_return"),
         F.col("benchmark_20d_return").alias("benchmark_next_20d_return"),
         F.col("relative_strength_20d").alias("next_20d_excess"),
     )
-    return placed.select("ticker", "_exit", "_match").join(exits, ["ticker", "_exit"], "left").select(
-        "_match.*", "exit_date", "next_20d_return", "benchmark_next_20d_return", "next_20d_excess"
+    both = features.select(*PRICE_KEY, found.alias("_exit")).unionByName(
+        matches.select(*PRICE_KEY, F.struct(*matches.columns).alias("_match")), allowMissingColumns=True
     )
+    up_to_date = Window.partitionBy("ticker").orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = both.withColumn("_row", F.count("_exit").over(up_to_date))
+    rows_later = Window.partitionBy("ticker").orderBy("_row").rangeBetween(horizon, horizon)
+    return counted.withColumn("_exit", F.max("_exit").over(rows_later)).where("_match is not null").select("_match.*", "_exit.*")
 
 
 def preset_track_record(versions: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:

@@ -82,3 +82,24 @@ def test_later_deliveries_change_only_outcomes(spark):
         exit_row = rest[19] if len(rest) > 19 else None
         want = (exit_row["trade_date"], exit_row["stock_20d_return"], exit_row["benchmark_20d_return"], exit_row["relative_strength_20d"]) if exit_row else (None,) * 4
         assert tuple(match[c] for c in OUTCOMES) == want
+
+
+def test_a_late_arrival_repeats_few_bars_and_keeps_the_yearly_high(spark):
+    # Invented bars whose highs fall and rise, two of them delivered again later.
+    rows = []
+    for n in range(330):
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=n)
+        close = 100 + abs(n % 140 - 70)
+        rows.append(("UP", day.isoformat(), close, close + n % 7, close - 1, close, 10 + n, dt.datetime.combine(day, dt.time(18), dt.timezone.utc), n, "daily"))
+    for n, late in ((139, 300), (5, 310)):
+        at = dt.datetime.combine(dt.date(2023, 1, 1) + dt.timedelta(days=late), dt.time(19), dt.timezone.utc)
+        rows.append((*rows[n][:3], 90, 80, 85, 7, at, 1000 + n, "correction"))
+    deliveries = feed_frame(spark, rows)
+    history = versions.bar_versions(deliveries).cache()
+    assert track_record.histories(track_record.closing_versions(history)).count() == 330 + 2 * 49
+    known = {r["trade_date"]: r for r in track_record.features_as_known(history).collect()}
+    assert len(known) == 330
+    for n in (299, 300, 309, 310, 329):
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=n)
+        rebuilt = features.daily_features(clean.clean_bars(feed.fold_feed(delivered_by(deliveries, end_of(day)))))
+        assert known[day] == rebuilt.where(F.col("trade_date") == F.lit(day)).first()
