@@ -20,7 +20,7 @@ from eodlake.operators import feed as fd
 from eodlake.plans.refresh import bring_up_to_date
 from eodlake.sources.feature_store import read_features
 from eodlake.schema import BENCHMARK_TICKER, FEED_SCHEMA, PRICE_KEY
-from eodlake.session import discarding_intermediates, materialize
+from eodlake.session import discarding_intermediates
 from eodlake.sources.raw_store import RawTable
 
 
@@ -35,11 +35,12 @@ def apply_feed_batch(
     """
     fd.rejected_rows(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_number}")
     raw = RawTable(spark, f"{target}/raw/prices")
-    folded = materialize(fd.fold_feed(batch), "folded-batch")
-    if folded.isEmpty():
+    # The merge folds the deliveries itself, and repeated keys restate nothing twice.
+    deliveries = fd.raw_deliveries(batch)
+    if deliveries.isEmpty():
         return
-    raw.merge(folded)
-    bring_up_to_date(spark, raw.read(), target, folded.select(*PRICE_KEY), benchmark)
+    raw.merge(deliveries)
+    bring_up_to_date(spark, raw.read(), target, deliveries.select(*PRICE_KEY), benchmark)
 
 
 def start_feed_refresh(
