@@ -54,12 +54,15 @@ CHUNK = 1 << 21
 CELLS = 1 << 19
 # Tokens whose classes are predicted at once.
 PIECE = 1 << 10
+# Groups that are worth adding up together.
+MANY_GROUPS = 64
 # The least probability of a class or of a word in it.
 LEAST = np.float32(1e-30)
 BLOCK = 1 << 14
 
 # The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
+_ONES = np.ones(LEARNED_WORDS + CLASSES, np.float32)
 _CLOSING = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 # Three gates: how much of the state stays, how much of it the new one reads, and the new one.
 _SHAPES = {
@@ -170,7 +173,7 @@ def forward(weights: dict, given: np.ndarray, fresh: np.ndarray, state: np.ndarr
 
 def _softmax(inputs: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numerators and their sums."""
-    ones = np.ones(table.shape[1], np.float32)
+    ones = _ONES[: table.shape[1]]
     chances = inputs @ table
     np.exp(chances, out=chances)
     total = chances @ ones
@@ -215,23 +218,48 @@ def log_probability(weights: dict, first: np.ndarray, classes: np.ndarray, state
 
 def _learn_rows(table: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
     """A step for some rows of a word table, shorter the more a row has moved."""
-    squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-    table[rows] -= gradient * (WORD_RATE / np.sqrt(squares[rows]))[:, None]
+    moved = squares[rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+    squares[rows] = moved
+    gradient *= (WORD_RATE / np.sqrt(moved))[:, None]
+    table[rows] -= gradient
 
 
 def _learn_within(weights: dict, squares: dict, first: np.ndarray, inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Learn the words within their classes; returns the gradient of the summed loss by the states."""
+    table, found = weights["within"], np.zeros((len(target), HIDDEN), np.float32)
+    several = np.repeat(np.diff(first) > 1, np.diff(first))
     order = np.argsort(target)
-    slots, inputs, above = target[order], inputs.take(order, axis=0), np.zeros((len(target), HIDDEN), np.float32)
+    order = order[several[target[order]]]
+    slots, inputs = target[order], inputs.take(order, axis=0)
+    # The error is the chance of each word, less one for the word that came. The latter part takes no product.
+    starts = np.flatnonzero(np.diff(slots, prepend=-1))
+    gradient = np.zeros_like(table)
+    gradient[slots[starts]] = -group_sums(inputs, starts)
+    above = -table.take(slots, axis=0)
     for own, a, b in _by_class(first, slots):
-        rows, read = weights["within"][a:b], inputs[own]
-        error, total = _softmax(read, rows.T)
-        error *= (1 / total)[:, None]
-        error[np.arange(len(total)), slots[own] - a] -= 1
-        above[own] = error @ rows[:, :-1]
-        _learn_rows(weights["within"], squares["within"], slice(a, b), error.T @ read)
-    found = np.empty_like(above)
-    found[order] = above
+        rows, read = table[a:b], inputs[own]
+        chances, total = _softmax(read, rows.T)
+        # Dividing the narrow factors of the products is less work than dividing the chances.
+        share = (1 / total)[:, None]
+        above[own] += (chances @ rows) * share
+        gradient[a:b] += chances.T @ (read * share)
+    _learn_rows(table, squares["within"], slice(None), gradient)
+    found[order] = above[:, :-1]
+    return found
+
+
+def group_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows from each start to the next: row by row while many groups have more, then group by group."""
+    sizes = np.diff(starts, append=len(values))
+    found, taken = values.take(starts, axis=0), 1
+    longer = np.flatnonzero(sizes > 1)
+    while len(longer) > MANY_GROUPS:
+        found[longer] += values.take(starts[longer] + taken, axis=0)
+        taken += 1
+        longer = longer[sizes[longer] > taken]
+    ones = np.ones(sizes.max(initial=0), np.float32)
+    for group, a, b in zip(longer.tolist(), (starts + taken)[longer].tolist(), (starts + sizes)[longer].tolist()):
+        found[group] += ones[: b - a] @ values[a:b]
     return found
 
 
@@ -253,11 +281,10 @@ def gradients(
     for at in range(0, len(flat), PIECE):
         own = slice(at, at + PIECE)
         error, total = _softmax(flat[own], weights["out"])
-        share = there[own] / seen
-        error *= (share / total)[:, None]
-        error[np.arange(len(total)), classes[wanted[own]]] -= share
-        found["out"] += flat[own].T @ error
-        above[own] = error @ weights["out"][:-1].T
+        error[np.arange(len(total)), classes[wanted[own]]] -= total
+        share = (there[own] / (seen * total))[:, None]
+        found["out"] += (error.T @ (flat[own] * share)).T
+        np.multiply(error @ weights["out"][:-1].T, share, out=above[own])
     above[there] += _learn_within(weights, squares, first, flat[there], wanted[there]) / seen
     above = above.reshape(states.shape)
     # How the parts of a step change with the state after it.
@@ -265,30 +292,32 @@ def gradients(
     by_new = (1 - stay) * (1 - kept.new * kept.new)
     by_stay = (kept.old - kept.new) * stay * (1 - stay)
     by_read = kept.inner * read_old * (1 - read_old)
-    given = np.empty((3, *states.shape), np.float32)
-    back, down, ends = np.zeros_like(state), weights["state"].transpose(0, 2, 1), fresh.any(axis=1)
+    # Gradients by what the new state, the two gates and the new state's view of the old one are made from, side by side.
+    moves = np.empty((*before.shape, 4, HIDDEN), np.float32)
+    wide = moves.reshape(*before.shape, 4 * HIDDEN)
+    back, down, ends = np.zeros_like(state), weights["state"].transpose(0, 2, 1).reshape(3 * HIDDEN, HIDDEN), fresh.any(axis=1)
     for t in range(len(before) - 1, -1, -1):
         back += above[t]
-        d_stay, d_read, d_new = given[:, t]
+        d_new, d_stay, d_read, d_inner = moves[t].swapaxes(0, 1)
         np.multiply(back, by_stay[t], out=d_stay)
         np.multiply(back, by_new[t], out=d_new)
         np.multiply(d_new, by_read[t], out=d_read)
+        np.multiply(d_new, read_old[t], out=d_inner)
         back *= stay[t]
-        back += d_stay @ down[0]
-        back += d_read @ down[1]
-        back += (d_new * read_old[t]) @ down[2]
+        back += wide[t, :, HIDDEN:] @ down
         if ends[t]:
             back *= ~fresh[t][:, None]
-    old = kept.old.reshape(-1, HIDDEN).T
-    found["state"] = np.stack([old @ x.reshape(-1, HIDDEN) for x in (given[0], given[1], given[2] * read_old)])
-    # Slots are numbered class by class, so both words and classes lie together in the order of the slots.
-    given = given.reshape(3, -1, HIDDEN).take(order, axis=1)
-    kinds, begins = np.unique(classes[read], return_index=True)
+    wide = wide.reshape(-1, 4 * HIDDEN)
+    by_gate = lambda x: x.reshape(-1, 3, HIDDEN).swapaxes(0, 1)
+    found["state"] = by_gate(kept.old.reshape(-1, HIDDEN).T @ wide[:, HIDDEN:])
+    # Summed by word first. Slots are numbered class by class, so the words of a class lie together.
+    given = group_sums(wide[:, : 3 * HIDDEN].take(order, axis=0), starts)
+    given = np.roll(given, -HIDDEN, axis=1)
+    kinds, begins = np.unique(classes[rows], return_index=True)
     found["class"] = np.zeros_like(weights["class"])
-    found["class"][:, kinds] = np.add.reduceat(given, begins, axis=1)
-    found["enter"] = weights["embed"].take(read, axis=0).T @ given
-    embedded = sum(given[k] @ weights["enter"][k].T for k in range(3))
-    _learn_rows(weights["embed"], squares["embed"], rows, np.add.reduceat(embedded, starts, axis=0) * seen)
+    found["class"][:, kinds] = by_gate(group_sums(given, begins))
+    found["enter"] = by_gate(weights["embed"][rows].T @ given)
+    _learn_rows(weights["embed"], squares["embed"], rows, (given @ weights["enter"].transpose(0, 2, 1).reshape(3 * HIDDEN, HIDDEN)) * seen)
     return found, states[-1]
 
 
