@@ -33,10 +33,11 @@ def apply_feed_batch(
     The features are restated from the keys of the batch, not from what the merge changed: after a stop
     between the two writes the replay finds raw up to date but the features not.
     """
-    fd.rejected_rows(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_number}")
+    rejected, quarantine = fd.rejected_rows(batch), f"{target}/quarantine/batch={batch_number}"
+    rejected.write.mode("overwrite").parquet(quarantine)
     raw = RawTable(spark, f"{target}/raw/prices")
     # The merge folds the deliveries itself, and repeated keys restate nothing twice.
-    deliveries = fd.raw_deliveries(batch)
+    deliveries = fd.raw_deliveries(batch, faulty=spark.read.schema(rejected.schema).parquet(quarantine))
     if deliveries.isEmpty():
         return
     raw.merge(deliveries)

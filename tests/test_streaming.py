@@ -5,7 +5,9 @@ from eodlake.operators import clean as cl
 from eodlake.operators import features as ft
 from eodlake.operators import feed as fd
 from eodlake.operators import ingest as ig
+from eodlake.plans import refresh
 from eodlake.schema import FEATURE_COLUMNS, RESPONSE_SCHEMA
+from eodlake.sources.feature_store import read_features
 from eodlake.streaming import feed_refresh, response_ingest
 from tests.helpers import feed_frame
 from tests.test_quality_and_ingest import ingest_inputs
@@ -64,6 +66,46 @@ def test_refresh_stream_equals_batch_features_after_restart_and_replay(spark, sc
     assert [(r["batch_id"], r["reason"]) for r in quarantined] == [(102, "null_close")]
 
 
+def test_faulty_rows_are_searched_for_once(spark, scratch):
+    # Invented batches: 2 has a faulty row, 3 has only faulty ones, and the rows of 1 come twice.
+    at = T0
+    rows = [
+        ("S1", day(0), 1, 1, 1, 5, 1, at, 1, "daily"),
+        ("S1", day(0), 1, 1, 1, 5, 1, at, 1, "daily"),
+        ("S2", day(0), 1, 1, 1, 6, None, at, 2, "daily"),
+        ("S3", day(0), 1, 1, 1, None, 1, at, 2, "daily"),
+        ("S4", None, 1, 1, 1, 7, 1, at, 3, "daily"),
+    ]
+    feed_frame(spark, rows).coalesce(1).write.parquet(f"{scratch}/landed")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    rejected = fd.rejected_rows(landed)
+    scans = [x for x in rejected._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x and "/landed]" in x]
+    assert len(scans) == 1 and "close" not in scans[0]  # only to count the rows of the rejected batches
+    assert sorted((r["batch_id"], r["ticker"], r["reason"], r["batch_rows"]) for r in rejected.collect()) == [
+        (2, "S3", "null_close", 2),
+        (3, "S4", "null_trade_date", 1),
+    ]
+    kept = fd.raw_deliveries(landed, faulty=rejected)
+    assert same(kept, fd.raw_deliveries(landed)) and kept.count() == 2
+    assert fd.raw_deliveries(landed, faulty=rejected.where("batch_id = 3")).count() == 4
+
+
+def test_a_stream_without_usable_bars_stores_no_features(spark, scratch):
+    # Invented: one stock whose only bar had no trade.
+    feed_frame(spark, [("S1", day(0), 1, 1, 1, 5, 0, T0, 1, "daily")]).coalesce(1).write.parquet(f"{scratch}/landed")
+    got = feed_refresh.refresh_until_caught_up(spark, f"{scratch}/landed", f"{scratch}/target", f"{scratch}/ckpt", benchmark="IDX")
+    assert got.isEmpty() and got.columns == FEATURE_COLUMNS
+
+
+def test_first_features_are_those_of_all_bars_with_or_without_a_benchmark(spark, scratch):
+    bars = [r for i in range(25) for r in daily_batch(i)]
+    for name, rows in {"all": bars, "stocks": [r for r in bars if r[0] != "IDX"], "index": [r for r in bars if r[0] == "IDX"]}.items():
+        clean = cl.clean_bars(fd.fold_feed(feed_frame(spark, rows)), "IDX")
+        refresh.serve_new_features(clean, f"{scratch}/{name}", "IDX")
+        assert same(read_features(spark, f"{scratch}/{name}/features"), ft.daily_features(clean, "IDX"))
+        assert spark.read.parquet(f"{scratch}/{name}/recent_bars").count() == len({r[0] for r in rows})
+
+
 def test_response_stream_equals_backfill(spark, scratch):
     sheet, instruments, responses = ingest_inputs(spark)
     d2 = dt.date(2024, 5, 3)
