preset_track_record: store bar versions in ticker order

Symptom: the whole version table was read twice more only to find the benchmark's bars.
Evidence: the versions were sorted by date before they were written, so every page of a file held all tickers and a filter on one ticker skipped nothing; 3,276,082 rows were read for 553,000 deliveries.
Fix: the versions keep the ticker order in which they are found, so that readers of one ticker skip most pages, and the sort by date is gone. bar_versions writes the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2901 -> 2672 s, shuffle 9.40 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.79 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 15256 -> 14730 s, shuffle 58.15 -> 57.32 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 18.57 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 2082 -> 1977 s, shuffle 6.72 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.66 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -23,6 +23,7 @@ from eodlake.operators import screener as sc
 from eodlake.operators import ingest as ig
 from eodlake.operators import backfill, paper_trades as trades, track_record, versions
 from eodlake.plans import ingest_runs, refresh
+from eodlake.schema import PRICE_KEY
 from eodlake.session import materialize, run_dir
 from eodlake.streaming import feed_refresh, response_ingest
 from eodlake.sources.csv_export import EXPORT_SCHEMA, export_screen_csv, read_screen_csv
@@ -55,9 +56,12 @@ def load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every stored bar with the time it held, written as a table."""
+    """Every version of every stored bar with the time it held, written as a table.
+
+    Its files are ordered by ticker, as the versions are found, so that a reader of one ticker skips most pages.
+    """
     target = run_dir(spark, "bar-versions")
-    versions.bar_versions(read_bar_feed(spark, data_dir)).sortWithinPartitions("trade_date", "ticker").write.parquet(target)
+    versions.bar_versions(read_bar_feed(spark, data_dir)).sortWithinPartitions(*PRICE_KEY).write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodlake.operators import clean, features, feed, track_record, versions
+from eodlake.plans import jobs
 from eodlake.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from eodlake.sources.landed import read_bar_feed
 from tests.helpers import feed_frame
@@ -40,6 +41,19 @@ def test_versions_that_held_are_the_bars_as_they_stood(spark, landed):
         assert same(versions.bars_at(history, moment), stood)
 
 
+def test_stored_versions_lie_by_ticker_and_keep_repeated_and_empty_values(spark, scratch):
+    # Invented deliveries: every bar of UP comes twice, and one correction has no prices but a close.
+    rows = invented_deliveries(30)
+    rows += [r for r in rows if r[0] == "UP"]
+    rows.append(("DOWN", "2024-01-03", None, None, None, 5, None, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), 99, "correction"))
+    feed_frame(spark, rows).write.parquet(f"{scratch}/bar_feed.parquet")
+    stored = jobs.bar_versions(spark, scratch)
+    assert same(stored, versions.bar_versions(read_bar_feed(spark, scratch))) and stored.count() == 91
+    for file in stored.inputFiles():
+        keys = [tuple(r) for r in spark.read.parquet(file).coalesce(1).select("ticker", "trade_date").collect()]
+        assert keys == sorted(keys)
+
+
 def test_each_day_sees_what_a_rebuild_on_that_day_gives(landed):
     known = track_record.features_as_known(versions.bar_versions(landed)).cache()
     # Days with corrections around them, early, in the middle and after more bars than any indicator reads.
