@@ -69,6 +69,27 @@ def test_repeated_keys_are_counted_while_the_panel_is_written(spark, scratch):
         assert table.schema == expected[name].schema and sorted(map(str, table.collect())) == sorted(map(str, expected[name].collect()))
 
 
+def test_only_marts_with_relative_strength_join_the_benchmark(spark, scratch):
+    from eodlake.operators import clean as cl
+    from eodlake.operators import features as ft
+    from eodlake.plans import refresh
+
+    # Invented bars: a repeated one, one without high and low, and a date on which the index has none.
+    rows = [("INDEX", f"2024-01-{d:02}", 9, 9, 9, 100 + d, 0) for d in range(1, 29) if d != 25]
+    rows += [("AAA", f"2024-01-{d:02}", 5, 6, 4, 5 + d % 3, 10) for d in range(1, 29)] + [("AAA", "2024-01-07", 5, 6, 4, 6, 10)]
+    rows += [("BBB", "2024-01-25", "", "", "", 7, 1)]
+    clean = cl.clean_bars(raw_frame(spark, rows), "INDEX")
+    refresh.write_panel(clean, f"{scratch}/panel")
+    panel = refresh.read_panel(spark, f"{scratch}/panel")
+    expected = ft.layer_tables(clean, "INDEX", ft.with_relative_strength(panel, "INDEX"))
+    tables = ft.layer_tables(clean, "INDEX", panel)
+    for name, table in tables.items():
+        assert table.columns == expected[name].columns
+        assert table.exceptAll(expected[name]).isEmpty() and expected[name].exceptAll(table).isEmpty(), name
+    joined = {name for name, table in tables.items() if "Join" in table._jdf.queryExecution().optimizedPlan().toString()}
+    assert joined == {"relative_strength", "daily_features"}
+
+
 def ingest_inputs(spark):
     # Invented universe rows: padded, unknown and empty symbols.
     sheet = spark.createDataFrame(
